@@ -32,7 +32,7 @@ def event_time_from_text(text: Column) -> Column:
 def calendar_date_from_text(text: Column) -> Column:
     """The date part of a 'YYYY-MM-DD[ ...]' text when it is a real calendar date."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(DATE_ONLY), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(DATE_ONLY), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def client_time_from_text(text: Column) -> Column:

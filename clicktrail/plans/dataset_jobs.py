@@ -141,3 +141,22 @@ def next_click_hit_rate(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return agg.select("n", rows.alias("r")).select(
         "r.model", F.col("n").cast("bigint").alias("n_examples"),
         F.coalesce("r.hr", F.lit(0.0)).alias("hr_at_20"), F.coalesce("r.mrr", F.lit(0.0)).alias("mrr_at_20"))
+
+
+def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised in and out adjacency of every training example graph."""
+    from clicktrail.operators import graphs
+    return graphs.adjacency(dataset(spark, data_dir).examples_of("train"))
+
+
+def adjacency_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training example adjacency weighted by global transition frequencies."""
+    from clicktrail.operators import graphs
+    ds = dataset(spark, data_dir)
+    return graphs.adjacency_global(ds.examples_of("train"), ds.transitions)
+
+
+def adjacency_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training example adjacency plus full-connection blocks."""
+    from clicktrail.operators import graphs
+    return graphs.adjacency_full(dataset(spark, data_dir).examples_of("train"))
