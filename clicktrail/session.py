@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local session configured like the cluster jobs expect (UTC, AQE, no UI)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for key, value in SESSION_DEFAULTS.items():
