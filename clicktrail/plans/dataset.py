@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators import examples as ex
 from clicktrail.operators import prepare, splits, vocab as vocab_ops
 from clicktrail.operators.quality import validate_examples
-from clicktrail.session import fresh_dir
+from clicktrail.session import checkpoint_dir, fresh_dir
 from clicktrail.sources.tables import read_log
 from clicktrail.sources.vocab_io import write_vocab
 
@@ -61,6 +61,7 @@ class SessionDataset:
     """Lazily built parts of one dataset version over a raw view log."""
     raw: DataFrame
     recipe: Recipe = field(default_factory=Recipe)
+    materialize: bool = True
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -73,10 +74,20 @@ class SessionDataset:
 
     @cached_property
     def split_rows(self) -> DataFrame:
+        """The split events, written once to the checkpoint folder.
+
+        The vocabulary, encoding, examples, popularity, transitions and
+        statistics all read them, so the cleaning and filtering windows run
+        once instead of once per consumer, and lineage stops here.
+        """
         r = self.recipe
         if r.split not in SPLITTERS:
             raise ValueError(f"unknown split strategy: {r.split}")
-        return SPLITTERS[r.split](self.preprocessed, r.test_days, r.val_days)
+        rows = SPLITTERS[r.split](self.preprocessed, r.test_days, r.val_days)
+        if not self.materialize:
+            return rows
+        checkpoint_dir(self.raw.sparkSession)
+        return rows.checkpoint(eager=True)
 
     @cached_property
     def train_rows(self) -> DataFrame:
@@ -162,7 +173,7 @@ def build_dataset(ds: SessionDataset, out_dir: str) -> DataFrame:
 
 
 def with_recipe(ds: SessionDataset, **changes) -> SessionDataset:
-    return SessionDataset(ds.raw, replace(ds.recipe, **changes))
+    return SessionDataset(ds.raw, replace(ds.recipe, **changes), ds.materialize)
 
 
 def default_out_dir(spark: SparkSession, name: str) -> str:
