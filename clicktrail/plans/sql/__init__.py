@@ -8,7 +8,9 @@ and ``clean`` (kept rows with their position in the session);
 ``{preprocessed}`` adds ``pre`` (the default one-pass filter recipe);
 ``{split_log}`` adds ``split`` (sessions by end time, embargo day dropped),
 ``train`` and ``vocab`` (first-seen dense ids of the train items);
-``{windows}`` adds the drift windows ``ref`` and ``cur`` of the clean log.
+``{windows}`` adds the drift windows ``ref`` and ``cur`` of the clean log;
+``{graph_log}`` adds ``graphs`` (graph examples of every training prefix),
+``popularity`` and ``transitions`` counted over them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-FRAGMENTS = ("windows", "split_log", "preprocessed", "clean_log")
+FRAGMENTS = ("graph_log", "windows", "split_log", "preprocessed", "clean_log")
 
 
 def statement(name: str) -> str:
