@@ -10,7 +10,9 @@ and ``clean`` (kept rows with their position in the session);
 ``train`` and ``vocab`` (first-seen dense ids of the train items);
 ``{windows}`` adds the drift windows ``ref`` and ``cur`` of the clean log;
 ``{graph_log}`` adds ``graphs`` (graph examples of every training prefix),
-``popularity`` and ``transitions`` counted over them.
+``popularity`` and ``transitions`` counted over them; ``{valid_requests}``
+(after ``{split_log}``) adds ``requests`` (parsed and checked), ``valid``,
+``req_items`` (one row per requested item) and ``encoded``.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-FRAGMENTS = ("graph_log", "windows", "split_log", "preprocessed", "clean_log")
+FRAGMENTS = ("graph_log", "valid_requests", "windows", "split_log", "preprocessed", "clean_log")
 
 
 def statement(name: str) -> str:
