@@ -9,8 +9,9 @@ and ``clean`` (kept rows with their position in the session);
 ``{split_log}`` adds ``split`` (sessions by end time, embargo day dropped),
 ``train`` and ``vocab`` (first-seen dense ids of the train items);
 ``{windows}`` adds the drift windows ``ref`` and ``cur`` of the clean log;
-``{graph_log}`` adds ``graphs`` (graph examples of every training prefix),
-``popularity`` and ``transitions`` counted over them; ``{valid_requests}``
+``{graph_log}`` adds ``graphs`` (graph examples of every prefix of every
+split, unknown items removed from validation and test), ``train_graphs``, and
+``popularity`` and ``transitions`` counted over the training examples; ``{valid_requests}``
 (after ``{split_log}``) adds ``requests`` (parsed and checked), ``valid``,
 ``req_items`` (one row per requested item) and ``encoded``.
 """
