@@ -13,7 +13,8 @@ and ``clean`` (kept rows with their position in the session);
 split, unknown items removed from validation and test), ``train_graphs``, and
 ``popularity`` and ``transitions`` counted over the training examples; ``{valid_requests}``
 (after ``{split_log}``) adds ``requests`` (parsed and checked), ``valid``,
-``req_items`` (one row per requested item) and ``encoded``.
+``req_items`` (one row per requested item) and ``encoded``; ``{drift_checks}``
+adds ``psi``, ``checks`` (the seven graded drift checks) and ``overall``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-FRAGMENTS = ("graph_log", "valid_requests", "windows", "split_log", "preprocessed", "clean_log")
+FRAGMENTS = ("drift_checks", "graph_log", "valid_requests", "windows", "split_log", "preprocessed", "clean_log")
 
 
 def statement(name: str) -> str:
