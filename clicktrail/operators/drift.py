@@ -26,12 +26,16 @@ SHARE_FLOOR = 1e-6
 
 
 def split_windows(clean: DataFrame, days: int = 7) -> tuple[DataFrame, DataFrame]:
-    """(reference, current): rows before the latest time minus ``days``, and the rest."""
-    cut = clean.agg((F.max("event_ts") - F.make_dt_interval(F.lit(days))).alias("_cut"))
-    j = clean.crossJoin(F.broadcast(cut))
-    ref = j.where(F.col("event_ts") < F.col("_cut")).drop("_cut")
-    cur = j.where(~(F.col("event_ts") < F.col("_cut")) | F.col("event_ts").isNull()).drop("_cut")
-    return ref, cur
+    """(reference, current): rows before the latest time minus ``days``, and the rest.
+
+    The cut is one value, found by one aggregate and then used as a literal,
+    so the measures built on both windows do not each recompute it.
+    """
+    cut = clean.agg((F.max("event_ts") - F.make_dt_interval(F.lit(days))).alias("_cut")).first()["_cut"]
+    if cut is None:
+        return clean, clean.limit(0)
+    before = F.col("event_ts") < F.lit(cut)
+    return clean.where(before), clean.where(~before | F.col("event_ts").isNull())
 
 
 def session_features(df: DataFrame, vocab: DataFrame | None = None) -> DataFrame:

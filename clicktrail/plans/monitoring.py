@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,13 @@ class CriticalDrift(RuntimeError):
 
 
 def windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return drift.split_windows(clean_log(spark, data_dir), 7)
+    """Reference and current window of the clean log (the last 7 days are current).
+
+    The clean rows are persisted (memory, spilling to disk) for the job, since
+    every drift measure reads both windows; lost blocks are rebuilt from lineage.
+    """
+    clean = clean_log(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return drift.split_windows(clean, 7)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
