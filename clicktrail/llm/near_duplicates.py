@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.components import connected_components
-from clicktrail.session import checkpoint_dir
+from clicktrail.session import checkpoint_dir, fresh_dir
 
 HASH_SEED = 42
 BITS = 64
@@ -70,17 +70,29 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every fingerprint and left-out block, the other 48 bits and their one-bit variants."""
+    """For every fingerprint and left-out block, the other 48 bits and their one-bit variants.
+
+    ``rest`` holds what the variant lacks to restore the fingerprint: the block
+    and which bit was flipped (0: none). It is small, which saves shuffled bytes.
+    """
     flips = np.concatenate([[0], 1 << np.arange(REST)]).astype(np.uint64)
+    order = np.arange(len(flips), dtype=np.int32) << BLOCK
     for batch in batches:
         for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
-            prints = part.column("simhash").to_numpy().view(np.uint64)
+            prints = part.column(0).to_numpy().view(np.uint64)
             for block in range(BITS // BLOCK):
-                rest = _rotated(prints, np.uint64(block)) >> np.uint64(BLOCK)
-                keys = (rest[:, None] ^ flips) | np.uint64(block << REST)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(prints, len(flips)).view(np.int64))],
-                    ["variant", "simhash"])
+                turned = _rotated(prints, np.uint64(block))
+                keys = ((turned >> np.uint64(BLOCK))[:, None] ^ flips) | np.uint64(block << REST)
+                left = (turned & np.uint64((1 << BLOCK) - 1)).astype(np.int32)[:, None] | order
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(left.ravel())], ["variant", "rest"])
+
+
+def restored(keys: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The fingerprints behind rows of ``_variants``."""
+    flip = (rest >> BLOCK).astype(np.uint64)
+    flipped = np.where(flip > 0, np.uint64(1) << (np.maximum(flip, 1) - np.uint64(1)), np.uint64(0))
+    turned = (((keys & np.uint64((1 << REST) - 1)) ^ flipped) << np.uint64(BLOCK)) | (rest & ((1 << BLOCK) - 1)).astype(np.uint64)
+    return _rotated(turned, (np.uint64(BITS // BLOCK) - (keys >> np.uint64(REST))) % np.uint64(BITS // BLOCK))
 
 
 def _rotated(prints: np.ndarray, block: np.ndarray | np.uint64) -> np.ndarray:
@@ -142,16 +154,16 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         raise ValueError("max_distance must be 0 to 3")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept_keys, kept = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        kept_keys, kept = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
-        def found(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-            a, b = link_variants(keys, prints, max_distance)
+        def found(keys: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+            a, b = link_variants(keys, restored(keys, rest), max_distance)
             pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], 1), axis=0).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["src", "dst"])
 
         for batch in batches:
             keys = np.concatenate([kept_keys, batch.column(0).to_numpy().view(np.uint64)])
-            values = np.concatenate([kept, batch.column(1).to_numpy().view(np.uint64)])
+            values = np.concatenate([kept, batch.column(1).to_numpy()])
             if not len(keys):
                 continue
             # The last variant may go on in the next batch. Rows are sorted, so its start is a change of key.
@@ -162,7 +174,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
             kept_keys, kept = keys[whole:], values[whole:]
         yield found(kept_keys, kept)
 
-    variants = prints.select("simhash").mapInArrow(_variants, "variant bigint, simhash bigint")
+    # Every fingerprint becomes 196 rows, so the few bytes of fingerprints are dealt to all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.select("simhash").repartition(tasks, "simhash").mapInArrow(_variants, "variant bigint, rest int")
     return (variants.repartition("variant").sortWithinPartitions("variant")
             .mapInArrow(links, "src bigint, dst bigint").distinct())
 
@@ -194,9 +208,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every near-duplicate group.
 
-    All columns of ``docs`` are returned; of rows that share a ``doc_id`` one stays.
+    All columns of ``docs`` are returned; of rows that share a ``doc_id`` one
+    stays. The ids to drop are written as a table first: Spark then knows their
+    size, and moves the texts only if the ids are too many to broadcast.
     """
-    kept = (near_duplicate_groups(docs, shingle_words, max_distance)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    spark = docs.sparkSession
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
+    path = fresh_dir(spark, "near-duplicates")
+    per_id.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("times") > 1)).select(
+        F.col("doc_id").alias("_id"), F.col("doc_id").eqNullSafe(F.col("component_id")).alias("_stays")).coalesce(
+        int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(path)
+    marked = spark.read.parquet(path)
+    kept = docs.join(marked, docs["doc_id"].eqNullSafe(marked["_id"]), "left_anti")
+    repeated = marked.where("_stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi").dropDuplicates(["doc_id"]))
