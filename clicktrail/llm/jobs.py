@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import decontamination, language_id, mixing, near_duplicates, toxicity
+from clicktrail.llm import (chat_format, decontamination, fingerprints, language_id, mixing, near_duplicates, token_counts,
+                            toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with up to one edit in twenty characters."""
     return decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens that every context limit keeps."""
+    return token_counts.context_limits(token_counts.length_histogram(_table(spark, data_dir, "documents")))
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations that are not the beginning of a longer one, as training text."""
+    return chat_format.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how they hold when half of a text is replaced."""
+    return fingerprints.edit_report(_table(spark, data_dir, "documents"))
