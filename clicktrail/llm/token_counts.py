@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.session import checkpoint_dir
+
 # How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
@@ -61,6 +63,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     at the limit) and ``total_tokens``. Between two lengths truncated totals
     grow by ``docs_beyond`` a token. An empty histogram gives no rows.
     """
+    checkpoint_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()  # small, and used twice: the corpus is encoded once
     slotted = histogram.withColumn("_slot", F.floor(F.col("n_tokens") / _SLOT)).withColumn("_tokens", F.col("n_tokens") * F.col("n_docs"))
     # One row per 4096 lengths, so the sums over slots are short even for very long documents.
     slots = slotted.groupBy("_slot").agg(F.sum("n_docs").alias("_docs"), F.sum("_tokens").alias("_all"))
