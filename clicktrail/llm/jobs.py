@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import (chat_format, decontamination, fingerprints, language_id, mixing, near_duplicates, token_counts,
-                            toxicity)
+from clicktrail.llm import (chat_format, decontamination, fingerprints, html_text, language_id, language_model, mixing,
+                            near_duplicates, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,15 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how they hold when half of a text is replaced."""
     return fingerprints.edit_report(_table(spark, data_dir, "documents"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    model = html_text.train(html_text.labelled_layouts())
+    return _table(spark, data_dir, "pages").select("page_id", "url", html_text.main_text_of(model, "html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model that learns from four of five."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"), training=_fold(5) != 1)
