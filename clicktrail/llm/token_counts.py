@@ -37,9 +37,9 @@ def token_count(text: Column | str, ranks_file: str) -> Column:
     """Tokens of a text column; null counts as empty. Names of special tokens are ordinary text."""
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoding(ranks_file).encode_ordinary
+        encode = encoding(ranks_file).encode_to_numpy
         for texts in batches:
-            yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([len(encode(t, disallowed_special=())) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
