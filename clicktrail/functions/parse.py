@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+# A plain decimal number; casts alone also accept suffixes such as '12d'.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Browser times carry a full date and time; casts alone also accept '12:30' or '2026'.
+CLIENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}"
+
 
 def item_from_text(text: Column) -> Column:
     """Item id from free text: trimmed, read as a number and truncated toward zero.
@@ -17,6 +22,7 @@ def item_from_text(text: Column) -> Column:
     Integer text is cast directly so that ids beyond 2**53 keep every digit.
     """
     trimmed = F.trim(text)
+    trimmed = F.when(trimmed.rlike(NUMBER), trimmed)
     as_double = trimmed.try_cast("double")
     via_double = F.when(~F.isnan(as_double) & (F.abs(as_double) < F.lit(9.2e18)),
                         as_double.try_cast("bigint"))
@@ -37,4 +43,4 @@ def calendar_date_from_text(text: Column) -> Column:
 
 def client_time_from_text(text: Column) -> Column:
     """Browser ISO-8601 time such as '2026-05-19T01:13:52.554752Z' as a timestamp."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(CLIENT_TIME), text.try_cast("timestamp"))

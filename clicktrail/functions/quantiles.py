@@ -2,8 +2,8 @@
 
 The value at 0-based rank h = p(n-1) is interpolated between the order
 statistics floor(h) and floor(h)+1, as NumPy's default method does. Only those
-order statistics are fetched, through a distributed sort, so memory does not
-grow with the number of distinct values.
+order statistics are fetched, through a distributed sort of the value counts, so
+neither many distinct values nor one frequent value ends up in one task.
 """
 
 from __future__ import annotations
@@ -55,6 +55,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             plan[key].append((starts[key] + lo, starts[key] + hi, h - lo))
             wanted[starts[key] + lo] = None
             wanted[starts[key] + hi] = None
-    ranked = with_global_rank(vals, [F.col("_g").asc_nulls_first(), F.col("_v")], "_rank")
-    found = {int(r["_rank"]): r["_v"] for r in ranked.where(F.col("_rank").isin(list(wanted))).collect()}
+    # Equal values are counted first, so one frequent value is one row and not one large task.
+    ranked = with_global_rank(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n")),
+                              [F.col("_g").asc_nulls_first(), F.col("_v")], "_rank", running_sum_of="_n", running_col="_end")
+    start = F.col("_end") - F.col("_n")
+    here = F.filter(F.array(*[F.lit(w) for w in wanted]), lambda w: (w >= start) & (w < F.col("_end")))
+    rows = ranked.select("_v", here.alias("_ranks")).where(F.size("_ranks") > 0).collect()
+    found = {int(rank): r["_v"] for r in rows for rank in r["_ranks"]}
     return {key: [lerp(found[a], found[b], t) for a, b, t in plan[key]] for key in groups}

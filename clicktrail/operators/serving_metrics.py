@@ -35,14 +35,8 @@ EPSILON = 1e-9
 
 
 def served_calls(log: DataFrame, endpoint: str | None = RECOMMEND) -> DataFrame:
-    """Rows of one endpoint with every log_id counted once.
-
-    A streaming input must carry a watermark; its copies are then dropped
-    within the watermark delay, so the dedup state stays bounded.
-    """
+    """Rows of one endpoint with every log_id counted once."""
     rows = log if endpoint is None else log.where(F.col("endpoint") == endpoint)
-    if rows.isStreaming:
-        return rows.dropDuplicatesWithinWatermark(["log_id"])
     return rows.dropDuplicates(["log_id"])
 
 
@@ -152,17 +146,17 @@ P95_LATENCY_LIMIT_S = 1.0
 
 
 def minute_breaches(log: DataFrame) -> DataFrame:
-    """Per rule and 1-minute window with relevant rows: whether it breaches.
+    """Per rule and 1-minute window with relevant rows: whether it breaches."""
+    return breaches_of(minute_counts(log))
 
-    Recommend calls decide high_oov, high_errors and slow; '/ready' calls
-    decide model_not_ready (any call served without a loaded model). Both are
-    computed in one windowed aggregate, so a stream needs a single state store.
-    """
+
+def minute_counts(log: DataFrame) -> DataFrame:
+    """What the alert rules need to know of each minute, as counts that can be added up over parts of a log."""
     calls = served_calls(log.where(F.col("endpoint").isin(RECOMMEND, READY)), None)
     rec = F.col("endpoint") == RECOMMEND
     ready = F.col("endpoint") == READY
     latency = F.when(rec, F.col("latency_s"))
-    per_minute = calls.groupBy(F.window("logged_at", "1 minute").alias("w")).agg(
+    counts = calls.groupBy(F.window("logged_at", "1 minute").alias("w")).agg(
         F.count_if(rec).alias("requests"),
         F.coalesce(F.sum(F.when(rec, F.col("input_items"))), F.lit(0)).alias("input_sum"),
         F.coalesce(F.sum(F.when(rec, F.col("oov_items"))), F.lit(0)).alias("oov_sum"),
@@ -171,6 +165,15 @@ def minute_breaches(log: DataFrame) -> DataFrame:
         F.count(latency).alias("latency_s_n"),
         F.count_if(ready).alias("ready_calls"),
         F.count_if(ready & ~F.col("model_ready")).alias("not_ready_calls"))
+    return counts.select(F.col("w.start").alias("window_start"), *[c for c in counts.columns if c != "w"])
+
+
+def breaches_of(counts: DataFrame) -> DataFrame:
+    """Apply the alert rules to :func:`minute_counts`.
+
+    Recommend calls decide high_oov, high_errors and slow; '/ready' calls
+    decide model_not_ready (any call served without a loaded model).
+    """
     oov = F.col("oov_sum") / F.greatest(F.col("input_sum").cast("double"), F.lit(EPSILON))
     err = F.col("errors") / F.greatest(F.col("requests").cast("double"), F.lit(EPSILON))
     p95 = bucket_quantile(0.95, F.col("latency_s_cum"), F.col("latency_s_n"), LATENCY_BOUNDS)
@@ -182,7 +185,7 @@ def minute_breaches(log: DataFrame) -> DataFrame:
                  F.coalesce(p95 > P95_LATENCY_LIMIT_S, F.lit(False)).alias("breach")),
         F.struct(F.lit("model_not_ready").alias("rule"), (F.col("ready_calls") > 0).alias("seen"),
                  (F.col("not_ready_calls") > 0).alias("breach")))
-    return (per_minute.select(F.col("w.start").alias("window_start"), F.explode(rules).alias("r"))
+    return (counts.select("window_start", F.explode(rules).alias("r"))
             .where(F.col("r.seen")).select("window_start", "r.rule", "r.breach"))
 
 

@@ -39,8 +39,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the shop's tables, read from ``<data_dir>/<name>.parquet`` with its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the shop's tables, read from ``<data_dir>/<name>.parquet`` with its schema.
+
+    A table without one of the schema's columns raises; it would otherwise read as nulls.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    missing = set(table.columns) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return table
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
