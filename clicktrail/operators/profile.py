@@ -147,6 +147,14 @@ def daily_activity(df: DataFrame) -> DataFrame:
     return df.groupBy(F.to_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("events"))
 
 
+def popularity_by_day(df: DataFrame) -> DataFrame:
+    """Views of every item on every UTC day, and their share of the day's views."""
+    views = df.groupBy(F.to_date("event_ts").alias("day"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    # Summed from the counts and joined, as a day may have too many items to order in one task.
+    days = views.groupBy("day").agg(F.sum("views").alias("_all"))
+    return views.join(days, "day").select("day", "item_id", "views", (F.col("views") / F.col("_all")).alias("share"))
+
+
 def pareto_concentration(counts: DataFrame) -> DataFrame:
     """Share of views at the top fifth of items (index floor(0.2 n)) and the
     percent of items whose cumulative share stays within 80%."""

@@ -56,6 +56,11 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.daily_activity(clean_log(spark, data_dir))
 
 
+def popularity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily views and shares of every item, for tracing which items moved a drift check."""
+    return profile.popularity_by_day(clean_log(spark, data_dir))
+
+
 def pareto_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.pareto_concentration(profile.item_counts(clean_log(spark, data_dir)))
 
