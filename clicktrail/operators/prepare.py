@@ -15,40 +15,11 @@ from pyspark.sql import functions as F
 from clicktrail.functions.parse import event_time_from_text, item_from_text
 
 
-
 def session_order() -> list[Column]:
     """Order of views inside a session: time, timeframe, item, then user (nulls first)."""
     return [F.col("event_ts"), F.col("timeframe"), F.col("item_id"), F.col("user_id").asc_nulls_first()]
 
 
-# Physical column names accepted for each logical column, in order of preference.
-COLUMN_ALIASES = {
-    "session_id": ["session_id", "sessionId"],
-    "item_id": ["item_id", "itemId"],
-    "eventdate": ["eventdate", "event_date", "timestamp"],
-    "user_id": ["user_id", "userId"],
-    "timeframe": ["timeframe"],
-}
-
-
-def canonicalize(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Rename physical columns to the logical names used by every operator.
-
-    ``columns`` maps a logical name to the configured physical one; otherwise
-    the usual spellings are tried in turn. Missing logical columns are skipped.
-    """
-    present = set(df.columns)
-    chosen: dict[str, str] = {}
-    for logical, options in COLUMN_ALIASES.items():
-        configured = (columns or {}).get(logical)
-        for name in ([configured] if configured else []) + options:
-            if name in present:
-                chosen[logical] = name
-                break
-    rest = [c for c in df.columns if c not in chosen.values()]
-    return df.select(*[F.col(phys).alias(logical) for logical, phys in chosen.items()], *rest)
-
-
 def _parsed(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("session_id"), F.col("user_id"),

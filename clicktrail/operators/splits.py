@@ -30,16 +30,19 @@ def split_by_days(df: DataFrame, test_days: int = 7, val_days: int = 7) -> DataF
     return b.withColumn("split", split).drop("_t", "_v")
 
 
-def _session_end(df: DataFrame) -> DataFrame:
-    return df.withColumn("_end", F.max("event_ts").over(Window.partitionBy("session_id")))
+def with_session_end(df: DataFrame) -> DataFrame:
+    """Add ``session_end``, the last event time of each row's session, unless the rows have it."""
+    if "session_end" in df.columns:
+        return df
+    return df.withColumn("session_end", F.max("event_ts").over(Window.partitionBy("session_id")))
 
 
 def split_by_session(df: DataFrame, test_days: int = 7, val_days: int = 7) -> DataFrame:
     """Whole sessions by their last event time, with the cuts of split_by_days."""
-    b = _with_bounds(_session_end(df), test_days, val_days)
-    split = (F.when(F.col("_end") < F.col("_v"), "train")
-             .when(F.col("_end") < F.col("_t"), "validation").otherwise("test"))
-    return b.withColumn("split", split).drop("_t", "_v", "_end")
+    b = _with_bounds(with_session_end(df), test_days, val_days)
+    split = (F.when(F.col("session_end") < F.col("_v"), "train")
+             .when(F.col("session_end") < F.col("_t"), "validation").otherwise("test"))
+    return b.withColumn("split", split).drop("_t", "_v", "session_end")
 
 
 def split_with_embargo(df: DataFrame, test_days: int = 7, val_days: int = 7) -> DataFrame:
@@ -48,12 +51,12 @@ def split_with_embargo(df: DataFrame, test_days: int = 7, val_days: int = 7) ->
     On date-only data the dropped sessions are a whole day, which keeps the
     test week apart from what the model saw.
     """
-    b = _with_bounds(_session_end(df), test_days, val_days)
-    split = (F.when(F.col("_end") > F.col("_t"), "test")
-             .when(F.col("_end") == F.col("_t"), None)
-             .when(F.col("_end") >= F.col("_v"), "validation").otherwise("train"))
+    b = _with_bounds(with_session_end(df), test_days, val_days)
+    split = (F.when(F.col("session_end") > F.col("_t"), "test")
+             .when(F.col("session_end") == F.col("_t"), None)
+             .when(F.col("session_end") >= F.col("_v"), "validation").otherwise("train"))
     return (b.withColumn("split", split).where(F.col("split").isNotNull())
-            .drop("_t", "_v", "_end"))
+            .drop("_t", "_v", "session_end"))
 
 
 def split_by_ratio(df: DataFrame, val_ratio: float = 0.1, test_ratio: float = 0.1) -> DataFrame:

@@ -8,15 +8,15 @@ files and returns a DataFrame. Jobs that persist results write below
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.operators import prepare
 from clicktrail.operators.quality import validate_interactions
 from clicktrail.plans.dataset import RECIPES
 from clicktrail.session import fresh_dir
-from clicktrail.sources.tables import ingest_views, read_log, table_path
+from clicktrail.sources.tables import ingest_views, read_log, read_view_exports, table_path
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +55,16 @@ def filter_short_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.filter_short_sessions(c, 2)
 
 
-def filter_rare_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean-log rows of items with at least 5 rows; logs the before/after counts and removed items."""
+def filter_rare_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean-log rows of items with at least 5 rows.
+
+    The item and row counts before and after go to ``<out>/report``, the
+    removed items with their row counts to ``<out>/removed_items``.
+    """
     c = clean_log(spark, data_dir).select("session_id", "pos", "item_id", "event_ts", "timeframe")
-    r = prepare.rare_item_report(c, 5).first()
-    log.info("rare-item filter: %s", r.asDict() if r else {})
-    removed = prepare.removed_items(c, 5)
-    log.info("removed items: %s", removed.count())
+    out = out_dir or fresh_dir(spark, "rare-items")
+    prepare.rare_item_report(c, 5).write.mode("overwrite").parquet(f"{out}/report")
+    prepare.removed_items(c, 5).write.mode("overwrite").parquet(f"{out}/removed_items")
     return prepare.filter_rare_items(c, 5)
 
 
@@ -87,16 +90,11 @@ def preprocess_view_log(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out)
 
 
-def drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows dropped by the cleaner per reason."""
-    return prepare.clean_drop_counts(read_log(spark, data_dir, "view_log"))
-
-
-def preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = RECIPES["default"]
-    return prepare.preprocess(clean_log(spark, data_dir), r.min_length, r.max_length, r.min_frequency,
-                              r.allow_duplicates)
-
+def import_view_exports(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """One clean log over export files with differing headers, written as a table.
 
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("event_ts"))
+    The files are merged before sessions are ordered, so a session may be spread over them.
+    """
+    out = out_dir or fresh_dir(spark, "imported-views")
+    prepare.clean_interactions(read_view_exports(spark, paths)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

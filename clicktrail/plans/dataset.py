@@ -2,15 +2,17 @@
 vocabulary on train, drop unknown items from validation and test, and expand
 every split into graph examples.
 
-Everything up to the examples stays partitioned by session, so the chain of
-session windows shares one shuffle; the item-keyed steps (rare items, the
-vocabulary) are joins that adaptive execution broadcasts when small.
+The chain of session windows that filters the log shares one shuffle, and the
+item-keyed steps (rare items, the vocabulary) are joins that adaptive execution
+broadcasts when small. Filtered rows, the vocabulary and encoded rows are each
+written once, at their first use, and read by every later step.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators import examples as ex
 from clicktrail.operators import prepare, splits, vocab as vocab_ops
 from clicktrail.operators.quality import validate_examples
-from clicktrail.session import checkpoint_dir, fresh_dir
+from clicktrail.session import stored
 from clicktrail.sources.tables import read_log
 from clicktrail.sources.vocab_io import write_vocab
 
@@ -41,12 +43,13 @@ class Recipe:
     split: str = "embargo"
 
 
-# The shipped dataset versions differ only in session length, item count and prefix minima.
+# The dataset versions differ only in session length, item count and prefix minima.
+VERSIONS = ("base_min3", "strict_min10", "prefix_min2")
 RECIPES = {
     "default": Recipe("default"),
-    "baseline": Recipe("baseline", min_length=3),
-    "v1_strict_filter": Recipe("v1_strict_filter", min_length=3, min_frequency=10),
-    "v2_sliding_window": Recipe("v2_sliding_window", min_prefix=2),
+    "base_min3": Recipe("base_min3", min_length=3),
+    "strict_min10": Recipe("strict_min10", min_length=3, min_frequency=10),
+    "prefix_min2": Recipe("prefix_min2", min_prefix=2),
 }
 
 SPLITTERS = {
@@ -56,38 +59,34 @@ SPLITTERS = {
 }
 
 
+ROW_COLUMNS = ["session_id", "pos", "item_id", "event_ts", "split"]
+EXAMPLE_COLUMNS = ["data_version", "split", "session_id", "item_seq_len", "x", "alias_inputs", "edge_index",
+                   "pos_items"]
+
+
 @dataclass
 class SessionDataset:
-    """Lazily built parts of one dataset version over a raw view log."""
-    raw: DataFrame
+    """Lazily built parts of one dataset version over a clean log."""
+    clean: DataFrame
     recipe: Recipe = field(default_factory=Recipe)
-    materialize: bool = True
-
-    @cached_property
-    def clean(self) -> DataFrame:
-        return prepare.clean_interactions(self.raw)
 
     @cached_property
     def preprocessed(self) -> DataFrame:
+        """The filtered events, stored with the last event time of their session.
+
+        The splits look for the latest time first, so the filters would
+        otherwise run twice.
+        """
         r = self.recipe
-        return prepare.preprocess(self.clean, r.min_length, r.max_length, r.min_frequency, r.allow_duplicates)
+        rows = prepare.preprocess(self.clean, r.min_length, r.max_length, r.min_frequency, r.allow_duplicates)
+        return stored(splits.with_session_end(rows), "filtered")
 
     @cached_property
     def split_rows(self) -> DataFrame:
-        """The split events, written once to the checkpoint folder.
-
-        The vocabulary, encoding, examples, popularity, transitions and
-        statistics all read them, so the cleaning and filtering windows run
-        once instead of once per consumer, and lineage stops here.
-        """
         r = self.recipe
         if r.split not in SPLITTERS:
             raise ValueError(f"unknown split strategy: {r.split}")
-        rows = SPLITTERS[r.split](self.preprocessed, r.test_days, r.val_days)
-        if not self.materialize:
-            return rows
-        checkpoint_dir(self.raw.sparkSession)
-        return rows.checkpoint(eager=True)
+        return SPLITTERS[r.split](self.preprocessed, r.test_days, r.val_days).select(ROW_COLUMNS)
 
     @cached_property
     def train_rows(self) -> DataFrame:
@@ -95,7 +94,7 @@ class SessionDataset:
 
     @cached_property
     def vocab(self) -> DataFrame:
-        return vocab_ops.build_vocab(self.train_rows, self.recipe.vocab_order)
+        return stored(vocab_ops.build_vocab(self.train_rows, self.recipe.vocab_order), "vocab")
 
     @cached_property
     def eval_rows(self) -> DataFrame:
@@ -106,15 +105,24 @@ class SessionDataset:
     @cached_property
     def final_rows(self) -> DataFrame:
         """Train rows plus the cleaned validation and test rows."""
-        cols = ["session_id", "pos", "item_id", "event_ts", "split"]
-        return self.train_rows.select(cols).unionByName(self.eval_rows.select(cols))
+        return self.train_rows.unionByName(self.eval_rows.select(ROW_COLUMNS))
+
+    @cached_property
+    def train_encoded(self) -> DataFrame:
+        return stored(vocab_ops.encode_items(self.train_rows, self.vocab), "encoded-train")
+
+    @cached_property
+    def eval_encoded(self) -> DataFrame:
+        rows = vocab_ops.encode_items(self.eval_rows, self.vocab)
+        return stored(rows.select("item_id", *[c for c in ROW_COLUMNS if c != "item_id"], "idx"), "encoded-eval",
+                      ("split",))
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return vocab_ops.encode_items(self.final_rows, self.vocab, "drop")
+        return self.train_encoded.unionByName(self.eval_encoded)
 
     def examples_of(self, split: str) -> DataFrame:
-        rows = self.encoded.where(F.col("split") == split)
+        rows = self.train_encoded if split == "train" else self.eval_encoded.where(F.col("split") == split)
         return ex.session_graph_examples(rows, self.recipe.min_prefix)
 
     @cached_property
@@ -127,10 +135,6 @@ class SessionDataset:
                         F.col("session_id.session_id").alias("session_id"),
                         "item_seq_len", "x", "alias_inputs", "edge_index", "pos_items")
 
-    @cached_property
-    def train_encoded(self) -> DataFrame:
-        return self.encoded.where(F.col("split") == "train")
-
     @cached_property
     def popularity(self) -> DataFrame:
         """example_popularity of the training examples, computed without expanding them."""
@@ -143,38 +147,39 @@ class SessionDataset:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return ex.split_stats(self.final_rows, self.vocab, self.recipe.min_prefix)
+        return ex.split_stats(self.encoded, self.vocab, self.recipe.min_prefix)
 
 
 def dataset(spark: SparkSession, data_dir: str, recipe: str | Recipe = "default") -> SessionDataset:
     r = RECIPES[recipe] if isinstance(recipe, str) else recipe
-    return SessionDataset(read_log(spark, data_dir, "view_log"), r)
+    return SessionDataset(prepare.clean_interactions(read_log(spark, data_dir, "view_log")), r)
 
 
 def build_dataset(ds: SessionDataset, out_dir: str) -> DataFrame:
-    """Write the examples partitioned by data_version and split, the vocabulary
-    and split statistics, after checking the examples' structure.
+    """Check the examples' structure, then write them partitioned by data_version
+    and split, with the version's vocabulary and split statistics beside them.
 
     Rule violations are logged, not raised: they describe the data, and the
-    training job decides whether to stop on them.
+    training job decides whether to stop on them. Other versions already in
+    ``out_dir`` stay as they are. Returns the examples of this version.
     """
-    spark = ds.raw.sparkSession
-    write_vocab(ds.vocab, f"{out_dir}/vocab")
-    written_vocab = spark.read.parquet(f"{out_dir}/vocab")
-    (ds.examples.write.mode("overwrite").partitionBy("data_version", "split")
-     .parquet(f"{out_dir}/examples"))
-    examples = spark.read.parquet(f"{out_dir}/examples")
-    report = validate_examples(examples, written_vocab.select("item_id", "idx")).collect()
-    for row in report:
+    spark = ds.clean.sparkSession
+    version = f"data_version={ds.recipe.name}"
+    for row in validate_examples(ds.examples, ds.vocab).collect():
         if not row["valid"]:
             log.warning("example rule %s broken by %s examples", row["rule"], row["violations"])
-    ds.stats.write.mode("overwrite").parquet(f"{out_dir}/split_stats")
-    return examples
-
-
-def with_recipe(ds: SessionDataset, **changes) -> SessionDataset:
-    return SessionDataset(ds.raw, replace(ds.recipe, **changes), ds.materialize)
-
-
-def default_out_dir(spark: SparkSession, name: str) -> str:
-    return fresh_dir(spark, name)
+    (ds.examples.drop("data_version").write.mode("overwrite").partitionBy("split")
+     .parquet(f"{out_dir}/examples/{version}"))
+    write_vocab(ds.vocab, f"{out_dir}/vocab/{version}")
+    ds.stats.write.mode("overwrite").parquet(f"{out_dir}/split_stats/{version}")
+    examples = spark.read.schema(ds.examples.schema).parquet(f"{out_dir}/examples")
+    return examples.where(F.col("data_version") == ds.recipe.name).select(EXAMPLE_COLUMNS)
+
+
+def build_versions(clean: DataFrame, out_dir: str, versions: Sequence[str] = VERSIONS) -> dict[str, SessionDataset]:
+    """Build several dataset versions from one clean log into ``out_dir``, each on its own rows."""
+    clean = stored(clean, "clean")
+    built = {name: SessionDataset(clean, RECIPES[name]) for name in versions}
+    for ds in built.values():
+        build_dataset(ds, out_dir)
+    return built

@@ -12,8 +12,11 @@ from clicktrail.operators import vocab as vocab_ops
 from clicktrail.operators.quality import validate_examples as check_examples
 from clicktrail.operators.recommend import popular_list, with_transition_lists
 from clicktrail.operators.evaluate import rank_of, scores_from_rank
-from clicktrail.plans.dataset import build_dataset, dataset
+from clicktrail.operators.sessionize import online_views, session_events
+from clicktrail.plans.cleaning import clean_log
+from clicktrail.plans.dataset import EXAMPLE_COLUMNS, Recipe, SessionDataset, build_dataset, build_versions, dataset
 from clicktrail.session import fresh_dir
+from clicktrail.sources.tables import read_log
 from clicktrail.sources.vocab_io import read_vocab, write_vocab
 
 log = logging.getLogger(__name__)
@@ -45,7 +48,7 @@ def encode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id 0..size+5 decoded through the vocabulary; unknown ids give no row."""
     ds = dataset(spark, data_dir)
-    v = ds.vocab.checkpoint(eager=True)
+    v = ds.vocab
     size = v.count()
     ids = spark.range(0, size + 6).select(F.col("id").alias("idx"))
     return vocab_ops.decode_items(ids, v, "drop").select("idx", "item_id")
@@ -85,13 +88,55 @@ def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset(spark, data_dir).stats
 
 
-def build_session_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole default build, written: examples by version and split, vocabulary, statistics."""
-    ds = dataset(spark, data_dir)
-    out = out_dir or fresh_dir(spark, "dataset")
-    examples = build_dataset(ds, out)
-    return examples.select("data_version", "split", "session_id", "item_seq_len", "x", "alias_inputs",
-                           "edge_index", "pos_items")
+def build_session_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          recipe: str | Recipe = "default") -> DataFrame:
+    """The whole build of one dataset version, written: examples by version and split, vocabulary, statistics."""
+    return build_dataset(dataset(spark, data_dir, recipe), out_dir or fresh_dir(spark, "dataset"))
+
+
+def build_dataset_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alternative dataset versions, each with its own filters, split, vocabulary and examples."""
+    out = out_dir or fresh_dir(spark, "dataset-versions")
+    built = build_versions(clean_log(spark, data_dir), out)
+    examples = spark.read.schema(next(iter(built.values())).examples.schema).parquet(f"{out}/examples")
+    return examples.where(F.col("data_version").isin(list(built))).select(EXAMPLE_COLUMNS)
+
+
+def all_sessions(clean: DataFrame, events: DataFrame) -> DataFrame:
+    """Exported and online sessions as one clean log.
+
+    ``session_id`` becomes a struct of source, key and start, so that sessions
+    of the two sources never merge. Online events are numbered by time, then item.
+    """
+    start = F.min("event_ts").over(Window.partitionBy("session_id"))
+    exported = clean.select(
+        F.struct(F.lit("export").alias("source"), F.col("session_id").cast("string").alias("session_key"),
+                 start.alias("session_start")).alias("session_id"),
+        "pos", "item_id", "event_ts", "timeframe")
+    order = Window.partitionBy("session_id").orderBy("event_ts", "item_id")
+    online = session_events(online_views(events)).select(
+        F.struct(F.lit("online").alias("source"), F.col("session_id").alias("session_key"),
+                 "session_start").alias("session_id"), "item_id", "event_ts")
+    return exported.unionByName(online.withColumn("pos", F.row_number().over(order))
+                                .withColumn("timeframe", F.lit(None).cast("bigint")))
+
+
+def dataset_with_online_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next-item examples over the exported log and the views collected online.
+
+    Filters, cut times and the vocabulary cover both sources. The examples are
+    written partitioned by split, the training vocabulary beside them.
+    """
+    sessions = all_sessions(clean_log(spark, data_dir), read_log(spark, data_dir, "view_events"))
+    # Session keys of two kinds have no common order, so items are numbered by id.
+    ds = SessionDataset(sessions, Recipe("with_online_views", vocab_order="item"))
+    out = out_dir or fresh_dir(spark, "dataset-with-online-views")
+    write_vocab(ds.vocab, f"{out}/vocab")
+    keyed = ds.final_rows.withColumn("session_id", F.struct("split", "session_id"))
+    examples = ex.prefix_examples(keyed, ds.recipe.min_prefix).select(
+        "session_id.session_id.*", "seq_len", "session_id.split", "input_items", "target_item")
+    examples.write.mode("overwrite").partitionBy("split").parquet(f"{out}/examples")
+    return spark.read.schema(examples.schema).parquet(f"{out}/examples")
 
 
 def merge_train_val(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from clicktrail.operators import drift, sampling
 from clicktrail.operators.profile import item_counts
 from clicktrail.plans.cleaning import clean_log
 from clicktrail.plans.dataset import dataset
-from clicktrail.session import fresh_dir
+from clicktrail.session import fresh_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +27,9 @@ class CriticalDrift(RuntimeError):
 def windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Reference and current window of the clean log (the last 7 days are current).
 
-    The clean rows are persisted (memory, spilling to disk) for the job, since
-    every drift measure reads both windows; lost blocks are rebuilt from lineage.
+    The clean rows are stored first, since every drift measure reads both windows.
     """
-    clean = clean_log(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return drift.split_windows(clean, 7)
+    return drift.split_windows(stored(clean_log(spark, data_dir), "clean"), 7)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every clicktrail job relies on: UTC wall clock (event dates are UTC),
 # adaptive execution for runtime join choice, partition coalescing and skew splits.
@@ -66,3 +66,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint folder for written tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/clicktrail/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The rows written as a Parquet table in a fresh folder and read back.
+
+    Jobs that use the same rows several times read the table instead of
+    computing them again, and a lost executor costs at most one scan of it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ instead of being re-inferred.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,49 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+# Names under which exports of the view log carry each of its columns.
+VIEW_COLUMN_NAMES = {
+    "session_id": ("session_id", "sessionId"),
+    "user_id": ("user_id", "userId"),
+    "item_id": ("item_id", "itemId"),
+    "timeframe": ("timeframe",),
+    "eventdate": ("eventdate", "event_date", "timestamp"),
+}
+
+
+def canonicalize(views: DataFrame, source: str) -> DataFrame:
+    """The view log's columns found by name, in the order and types of its schema.
+
+    Only the user may be missing; any other missing column raises, because the
+    cleaner would drop every row without it.
+    """
+    found = {column: next((n for n in names if n in views.columns), None)
+             for column, names in VIEW_COLUMN_NAMES.items()}
+    missing = [c for c, name in found.items() if name is None and c != "user_id"]
+    if missing:
+        raise ValueError(f"{source} lacks the columns {missing}")
+    types = [field.split() for field in SCHEMAS["view_log"].split(", ")]
+    return views.select(*[(F.col(f"`{found[c]}`") if found[c] else F.lit(None)).try_cast(t).alias(c)
+                          for c, t in types])
+
+
+def read_view_exports(spark: SparkSession, paths: Sequence[str], sep: str = ";") -> DataFrame:
+    """View log exports as delimited text with a header, merged into the view log's columns.
+
+    Each path is a file, or a folder of files that share one header. Quoted
+    values may hold separators, quotes (doubled) and line breaks; since such a
+    file can't be cut at line ends, each file is read by one task.
+    """
+    if not paths:
+        raise ValueError("no export files given")
+    merged = None
+    for path in paths:
+        text = spark.read.csv(path, sep=sep, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
+        views = canonicalize(text, path)
+        merged = views if merged is None else merged.unionByName(views)
+    return merged
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
     """Read a Parquet or CSV table chosen by the path's suffix; other suffixes are errors."""
     lowered = path.rstrip("/").lower()
