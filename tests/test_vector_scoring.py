@@ -9,7 +9,7 @@ import pytest
 
 from clicktrail.models import graph_model as gm
 from clicktrail.models import jobs
-from clicktrail.operators.recommend import top_k_by_inner_product
+from clicktrail.operators.recommend import best_items, item_matrix, ranked_rows, top_k_lists
 from clicktrail.operators.profile import session_lengths
 from clicktrail.plans import cleaning, profiling
 
@@ -31,14 +31,27 @@ def test_top_k_matches_brute_force(spark, max_broadcast_bytes):
     queries = [(q, rng.normal(size=4).round(2).tolist(), int(rng.integers(1, 12))) for q in range(1, 26)]
     qdf = spark.createDataFrame(queries, "request_id bigint, qvec array<double>, top_k int")
     idf = spark.createDataFrame(items, "item_id bigint, vector array<double>, bias double")
-    got = top_k_by_inner_product(qdf, idf, "request_id", "top_k", blend=0.15, block_items=16, block_queries=8,
-                                 max_broadcast_bytes=max_broadcast_bytes)
+    lists = top_k_lists(qdf, item_matrix(idf, max_broadcast_bytes), "request_id", "top_k", blend=0.15,
+                        block_items=16, block_queries=8)
+    got = ranked_rows(lists, "request_id")
     rows = sorted((r.request_id, r["rank"], r.item_id, r.score) for r in got.collect())
     want = brute_force(queries, items, 0.15)
     assert [(a, b, c) for a, b, c, _ in rows] == [(a, b, c) for a, b, c, _ in want]
     assert np.allclose([r[3] for r in rows], [w[3] for w in want])
 
 
+@pytest.mark.parametrize("query_block, item_block", [(256, 1000), (3, 7), (1, 1)])
+def test_block_sizes_do_not_change_the_best_items(query_block, item_block):
+    rng = np.random.default_rng(3)
+    # Few distinct values, so that many scores are equal.
+    queries, vectors = rng.integers(0, 2, (10, 3)).astype(float), rng.integers(0, 2, (50, 3)).astype(float)
+    ks = rng.integers(1, 60, 10)
+    got = best_items(queries, ks, vectors, np.zeros(50), 1.0, query_block, item_block)
+    for q, k, (at, scores) in zip(queries, ks, got):
+        want = sorted(range(50), key=lambda i: (-float(q @ vectors[i]), i))[:k]
+        assert at.tolist() == want and np.allclose(scores, vectors[want] @ q)
+
+
 def test_embeddings_do_not_depend_on_batch_size(spark):
     def vectors_of(w, part, bt):
         return pd.DataFrame({"session_id": part["session_id"].to_numpy(),
