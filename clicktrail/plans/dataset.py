@@ -163,7 +163,6 @@ def build_dataset(ds: SessionDataset, out_dir: str) -> DataFrame:
     training job decides whether to stop on them. Other versions already in
     ``out_dir`` stay as they are. Returns the examples of this version.
     """
-    spark = ds.clean.sparkSession
     version = f"data_version={ds.recipe.name}"
     for row in validate_examples(ds.examples, ds.vocab).collect():
         if not row["valid"]:
@@ -172,7 +171,12 @@ def build_dataset(ds: SessionDataset, out_dir: str) -> DataFrame:
      .parquet(f"{out_dir}/examples/{version}"))
     write_vocab(ds.vocab, f"{out_dir}/vocab/{version}")
     ds.stats.write.mode("overwrite").parquet(f"{out_dir}/split_stats/{version}")
-    examples = spark.read.schema(ds.examples.schema).parquet(f"{out_dir}/examples")
+    return read_examples(ds, out_dir)
+
+
+def read_examples(ds: SessionDataset, out_dir: str) -> DataFrame:
+    """The examples that :func:`build_dataset` wrote for this version."""
+    examples = ds.clean.sparkSession.read.schema(ds.examples.schema).parquet(f"{out_dir}/examples")
     return examples.where(F.col("data_version") == ds.recipe.name).select(EXAMPLE_COLUMNS)
 
 
