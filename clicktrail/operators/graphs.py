@@ -7,7 +7,7 @@ block ('in', 'out', ...), row, col and weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXAMPLE_KEY = ["session_id", "item_seq_len"]
@@ -30,46 +30,53 @@ def session_edges(df: DataFrame) -> DataFrame:
             .withColumn("self_loop", F.col("src") == F.col("dst")))
 
 
-def _edge_occurrences(examples: DataFrame, key: list[str]) -> DataFrame:
-    """One row per valid edge occurrence (indices within 0..size(x)-1)."""
-    e = examples.select(*key, "x", F.explode(F.arrays_zip(
-        F.get(F.col("edge_index"), 0).alias("u"), F.get(F.col("edge_index"), 1).alias("v"))).alias("e"))
-    n = F.size("x")
-    return e.select(*key, "x", F.col("e.u").cast("int").alias("u"), F.col("e.v").cast("int").alias("v")).where(
-        (F.col("u") >= 0) & (F.col("u") < n) & (F.col("v") >= 0) & (F.col("v") < n))
+def _edges() -> Column:
+    """Every edge of an example as a struct u, v, w (1); edges with an index outside 0..size(x)-1 are left out."""
+    ends = F.arrays_zip(F.get(F.col("edge_index"), 0).cast("array<int>").alias("u"),
+                        F.get(F.col("edge_index"), 1).cast("array<int>").alias("v"))
+    inside = F.filter(ends, lambda e: e["u"].between(0, F.size("x") - 1) & e["v"].between(0, F.size("x") - 1))
+    return F.transform(inside, lambda e: F.struct(e["u"].alias("u"), e["v"].alias("v"), F.lit(1.0).alias("w")))
+
+
+def _weight_where(edges: Column, condition) -> Column:
+    return F.aggregate(F.filter(edges, condition), F.lit(0.0), lambda total, e: total + e["w"])
+
 
+def _normalised(graphs: DataFrame, key: list[str]) -> DataFrame:
+    """out(u,v) = w/sum over v and in(v,u) = w/sum over u of the column ``edges``; entries of zero weight give no rows.
 
-def _normalise(weights: DataFrame, key: list[str]) -> DataFrame:
-    """out(u,v) = w/sum over v; in(v,u) = w/sum over u; zero sums give no rows."""
-    out_sum = F.sum("w").over(Window.partitionBy(*key, "u"))
-    in_sum = F.sum("w").over(Window.partitionBy(*key, "v"))
-    s = weights.select(*key, "u", "v", "w", out_sum.alias("_os"), in_sum.alias("_is"))
-    out = s.where((F.col("_os") > 0) & (F.col("w") > 0)).select(
-        *key, F.lit("out").alias("block"), F.col("u").alias("row"), F.col("v").alias("col"),
-        (F.col("w") / F.col("_os")).alias("weight"))
-    inn = s.where((F.col("_is") > 0) & (F.col("w") > 0)).select(
-        *key, F.lit("in").alias("block"), F.col("v").alias("row"), F.col("u").alias("col"),
-        (F.col("w") / F.col("_is")).alias("weight"))
-    return out.unionByName(inn)
+    A graph lies in one row, so its sums are taken there.
+    """
+    pairs = F.array_distinct(F.transform("edges", lambda e: F.struct(e["u"].alias("u"), e["v"].alias("v"))))
+    entry = F.transform(pairs, lambda p: F.struct(
+        p["u"].alias("u"), p["v"].alias("v"),
+        _weight_where(F.col("edges"), lambda e: (e["u"] == p["u"]) & (e["v"] == p["v"])).alias("w"),
+        _weight_where(F.col("edges"), lambda e: e["u"] == p["u"]).alias("from_u"),
+        _weight_where(F.col("edges"), lambda e: e["v"] == p["v"]).alias("to_v")))
+    entries = graphs.select(*key, F.explode(entry).alias("e")).where(F.col("e.w") > 0)
+    blocks = F.explode(F.array(
+        F.struct(F.lit("out").alias("block"), F.col("e.u").alias("row"), F.col("e.v").alias("col"),
+                 (F.col("e.w") / F.col("e.from_u")).alias("weight")),
+        F.struct(F.lit("in").alias("block"), F.col("e.v").alias("row"), F.col("e.u").alias("col"),
+                 (F.col("e.w") / F.col("e.to_v")).alias("weight"))))
+    return entries.select(*key, blocks.alias("b")).select(*key, "b.*")
 
 
 def adjacency(examples: DataFrame, key: list[str] = EXAMPLE_KEY) -> DataFrame:
     """Row-normalised out and in adjacency of every example graph (edge multiplicity counts)."""
-    occ = _edge_occurrences(examples, key)
-    counts = occ.groupBy(*key, "u", "v").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    return _normalise(counts, key)
+    return _normalised(examples.select(*key, _edges().alias("edges")), key)
 
 
 def adjacency_global(examples: DataFrame, transitions: DataFrame, key: list[str] = EXAMPLE_KEY) -> DataFrame:
     """Adjacency whose edge occurrences weigh n(a,b)/out_total(a) of the global
     transition counts (0 when the pair was never seen), then normalised."""
-    occ = _edge_occurrences(examples, key).select(
-        *key, "u", "v", F.get(F.col("x"), F.col("u")).alias("a"), F.get(F.col("x"), F.col("v")).alias("b"))
-    t = transitions.select(F.col("src").alias("a"), F.col("dst").alias("b"),
-                           (F.col("n") / F.col("out_total")).alias("_p"))
-    weighted = occ.join(t, ["a", "b"], "left").select(*key, "u", "v", F.coalesce("_p", F.lit(0.0)).alias("_p"))
-    sums = weighted.groupBy(*key, "u", "v").agg(F.sum("_p").alias("w"))
-    return _normalise(sums, key)
+    e = examples.select(*key, "x", F.explode(_edges()).alias("e")).select(
+        *key, F.col("e.u").alias("u"), F.col("e.v").alias("v"),
+        F.get(F.col("x"), F.col("e.u")).alias("src"), F.get(F.col("x"), F.col("e.v")).alias("dst"))
+    share = transitions.select("src", "dst", (F.col("n") / F.col("out_total")).alias("share"))
+    weighted = e.join(share, ["src", "dst"], "left").groupBy(*key).agg(F.sort_array(F.collect_list(
+        F.struct("u", "v", F.coalesce("share", F.lit(0.0)).alias("w")))).alias("edges"))
+    return _normalised(weighted, key)
 
 
 def full_blocks(examples: DataFrame, key: list[str] = EXAMPLE_KEY) -> DataFrame:
