@@ -206,8 +206,3 @@ def drift_report(ref: DataFrame, cur: DataFrame, vocab: DataFrame, top_n: int =
         F.col("_bad").cast("double").alias("score"),
         F.element_at(F.array(*[F.lit(s) for s in SEVERITY]), F.col("_s").cast("int")).alias("status"))
     return checks.unionByName(overall)
-
-
-def status_counts(report: DataFrame) -> DataFrame:
-    """Checks per status, overall row excluded."""
-    return report.where(F.col("check") != "overall").groupBy("status").agg(F.count(F.lit(1)).alias("checks"))

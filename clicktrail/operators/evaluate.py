@@ -79,14 +79,6 @@ def compare_versions(predictions: DataFrame, drift_status: str | Column = "unkno
                        status.alias("drift_status"))
 
 
-def worst_status(statuses: DataFrame, col: str = "status") -> DataFrame:
-    """The most severe status (critical > warning > ok > unknown) of a status column."""
-    sev = F.array_position(F.array(*[F.lit(s) for s in SEVERITY]), F.col(col))
-    return statuses.agg(F.max(sev).alias("_s")).select(
-        F.coalesce(F.element_at(F.array(*[F.lit(s) for s in SEVERITY]), F.col("_s").cast("int")),
-                   F.lit("unknown")).alias("status"))
-
-
 def challenger_gate(candidate: DataFrame, baseline: DataFrame | None = None, metric: str = "hr",
                     min_threshold: float = 0.0, require_improvement: bool = False, k: int = 20) -> DataFrame:
     """Whether a candidate's predictions may replace the baseline's.

@@ -38,11 +38,6 @@ def build_vocab(train: DataFrame, sort_by: str = "first_seen", start_id: int = 1
                          (F.col("_rank") + F.lit(start_id)).cast("bigint").alias("idx"))
 
 
-def identity_vocab(spark, n_items: int) -> DataFrame:
-    """The vocabulary a model uses when given none: item i has id i for 1..n_items."""
-    return spark.range(1, n_items + 1).select(F.col("id").alias("item_id"), F.col("id").alias("idx"))
-
-
 def encode_items(df: DataFrame, vocab: DataFrame, unknown: str = "drop") -> DataFrame:
     """Add the dense id ``idx`` of each row's item; unknown items are dropped or get 0."""
     if unknown == "drop":
@@ -63,12 +58,14 @@ def decode_items(ids: DataFrame, vocab: DataFrame, unknown: str = "drop") -> Dat
 
 def drop_unknown_items(df: DataFrame, vocab: DataFrame, min_length: int = 2) -> DataFrame:
     """Remove out-of-vocabulary events, closing the gaps, then drop sessions
-    left with fewer than ``min_length`` events. pos is renumbered in the old order."""
+    left with fewer than ``min_length`` events. pos is renumbered in the old order.
+
+    The parts of a session that lie in different splits count as sessions of their own."""
     known = df.join(vocab.select("item_id"), "item_id", "left_semi")
-    w = Window.partitionBy("session_id")
+    w = Window.partitionBy("session_id", *[c for c in df.columns if c == "split"])
     kept = (known.withColumn("_len", F.count(F.lit(1)).over(w))
             .where(F.col("_len") >= min_length).drop("_len"))
-    return kept.withColumn("pos", F.row_number().over(Window.partitionBy("session_id").orderBy("pos")))
+    return kept.withColumn("pos", F.row_number().over(w.orderBy("pos")))
 
 
 def vocab_size(vocab: DataFrame) -> DataFrame:
