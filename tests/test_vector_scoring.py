@@ -4,7 +4,6 @@ session embeddings do not depend on how examples are batched."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from clicktrail.models import graph_model as gm
@@ -53,20 +52,13 @@ def test_block_sizes_do_not_change_the_best_items(query_block, item_block):
 
 
 def test_embeddings_do_not_depend_on_batch_size(spark):
-    def vectors_of(w, part, bt):
-        return pd.DataFrame({"session_id": part["session_id"].to_numpy(),
-                             "item_seq_len": part["item_seq_len"].to_numpy(),
-                             "vector": list(gm.forward(w, bt)[0].astype(np.float32))})
-
     rows = [(s, n, list(range(1, n + 1)), list(range(n)), [list(range(n - 1)), list(range(1, n))], n + 1)
             for s in range(1, 30) for n in range(1, 5)]
     df = spark.createDataFrame(rows, "session_id bigint, item_seq_len bigint, x array<bigint>, "
                                "alias_inputs array<bigint>, edge_index array<array<bigint>>, pos_items bigint")
     w = gm.init_weights(10, 8, "srgnn", seed=2)
-    a = {(r.session_id, r.item_seq_len): np.array(r.vector) for r in jobs.embed_sessions(df, w).collect()}
-    small = jobs._per_example(df, w, "srgnn", "session_id bigint, item_seq_len bigint, vector array<float>",
-                              vectors_of, batch_size=3)
-    b = {(r.session_id, r.item_seq_len): np.array(r.vector) for r in small.collect()}
+    a, b = ({(r.session_id, r.item_seq_len): np.array(r.vector) for r in jobs.embed_sessions(df, w, batch_size=n).collect()}
+            for n in (256, 3))
     assert a.keys() == b.keys()
     assert all(np.allclose(a[k], b[k], atol=1e-5) for k in a)
 
