@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.components import connected_components
@@ -58,15 +58,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(stops), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed bigint ``simhash``."""
+def simhash_of(text: Column | str, shingle_words: int = 3) -> Column:
+    """The fingerprints of a column of texts as signed bigints."""
 
     @F.pandas_udf("bigint")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("simhash"))
+    return simhash(text)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +181,18 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
             .mapInArrow(links, "src bigint, dst bigint").distinct())
 
 
+def _smallest_members(printed: DataFrame, member: str, max_distance: int) -> DataFrame:
+    """``simhash, smallest``: for every fingerprint the smallest ``member`` in its group."""
+    firsts = printed.groupBy("simhash").agg(F.min(member).alias("first"))
+    if max_distance == 0:
+        return firsts.withColumnRenamed("first", "smallest")
+    roots = connected_components(fingerprint_links(firsts, max_distance))
+    rooted = (firsts.join(roots, firsts["simhash"] == roots["node"], "left")
+              .select("simhash", "first", F.coalesce("root", "simhash").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
+    return rooted.join(smallest, "root").select("simhash", "smallest")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -192,36 +204,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
-    printed = with_fingerprint(docs, shingle_words).checkpoint()
-    firsts = printed.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
-    if max_distance == 0:
-        groups = firsts.withColumnRenamed("first_id", "component_id")
-    else:
-        roots = connected_components(fingerprint_links(firsts, max_distance))
-        rooted = (firsts.join(roots, firsts["simhash"] == roots["node"], "left")
-                  .select("simhash", "first_id", F.coalesce("root", "simhash").alias("root")))
-        smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        groups = rooted.join(smallest, "root").select("simhash", "component_id")
+    printed = docs.select("doc_id", simhash_of("text", shingle_words).alias("simhash")).checkpoint()
+    groups = _smallest_members(printed, "doc_id", max_distance).withColumnRenamed("smallest", "component_id")
     return printed.join(groups, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every near-duplicate group.
+    """Keep one row of every near-duplicate group: one with the smallest ``doc_id``, null being the largest.
 
-    All columns of ``docs`` are returned; of rows that share a ``doc_id`` one
-    stays. The ids to drop are written as a table first: Spark then knows their
-    size, and moves the texts only if the ids are too many to broadcast.
+    All columns of ``docs`` are returned. Rows are told apart by a number that
+    is stored with them, so rows that share a ``doc_id`` but not a group all
+    stay. The rows to drop are written as a table first: Spark then knows their
+    size, and moves the texts only if they are too many to broadcast.
     """
     spark = docs.sparkSession
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
-    path = fresh_dir(spark, "near-duplicates")
-    per_id.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("times") > 1)).select(
-        F.col("doc_id").alias("_id"), F.col("doc_id").eqNullSafe(F.col("component_id")).alias("_stays")).coalesce(
-        int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(path)
-    marked = spark.read.parquet(path)
-    kept = docs.join(marked, docs["doc_id"].eqNullSafe(marked["_id"]), "left_anti")
-    repeated = marked.where("_stays")
-    if repeated.isEmpty():
-        return kept
-    return kept.unionByName(docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi").dropDuplicates(["doc_id"]))
+    checkpoint_dir(spark)
+    path = fresh_dir(spark, "fingerprinted")
+    docs.withColumns({"_row": F.monotonically_increasing_id(), "_simhash": simhash_of("text", shingle_words)}).write.parquet(path)
+    stored = spark.read.parquet(path)
+    printed = stored.select(F.col("_simhash").alias("simhash"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("member"))
+    dropped = fresh_dir(spark, "near-duplicates")
+    (printed.join(_smallest_members(printed, "member", max_distance), "simhash").where(F.col("member._row") != F.col("smallest._row"))
+     .select("member._row").coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(dropped))
+    return stored.join(spark.read.parquet(dropped), "_row", "left_anti").drop("_row", "_simhash")

@@ -70,3 +70,11 @@ def test_groups_of_copies_and_blank_texts(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 8]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    copied = "one two three four five six seven eight nine ten"
+    rows = [(1, copied), (2, copied), (2, "a text of its own"), (2, "and yet another one here"), (None, copied.upper()), (None, "without any id"),
+            (None, "nor has this one got an id"), (None, "nor has this one got an id")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(kept) == 5 and {*map(tuple, kept)} == {*rows} - {(2, copied), (None, copied.upper())}
