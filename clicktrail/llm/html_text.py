@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page.
 _SKIPPED = "script|style|noscript|template|title|svg|iframe|object|select|textarea"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_SKIPPED})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # a self-closed drawing is empty
+    rf"|<(?P<raw>{_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.I | re.S)
 # Elements that run on within a block.
 _INLINE = frozenset("""

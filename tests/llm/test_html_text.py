@@ -18,6 +18,16 @@ def test_blocks_of_broken_markup():
     assert blocks("") == blocks("<p> </p>") == []
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<svg class='a>b' width=1 />", "<SVG\nid=x/>", "<template-card>", "<object-viewer id=x>", "<select-menu>", "<title-bar/>"])
+def test_text_after_tags_that_only_look_skipped(tag):
+    assert [b.text for b in blocks(f"<p>One</p>{tag}<p>Two</p><svg><text>no</text></svg><p>Three</p>")] == ["One", "Two", "Three"]
+
+
+@pytest.mark.parametrize("element", ["<svg><path d='x'/>no</svg>", "<svg viewBox='0 0 1 1'>no</svg >", "<script src=x/>no</script>", "<template>no</template>", "<select\nid=x>no</select>"])
+def test_skipped_elements(element):
+    assert [b.text for b in blocks(f"<p>One</p>{element}<p>Two</p>")] == ["One", "Two"]
+
+
 def test_decoding_finds_the_best_labels():
     rng = np.random.default_rng(0)
     names = list("abcdef")
