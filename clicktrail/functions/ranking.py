@@ -10,11 +10,13 @@ counts and the numbering see the very same partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.session import checkpoint_dir
+from clicktrail.session import checkpoint_dir, stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -74,6 +76,27 @@ def with_global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str
     return out.drop("_part", "_local", "_off_n", "_off_s", "_local_sum")
 
 
+def with_group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], rank_col: str = "rank",
+                    size_col: str = "group_size", start_col: str | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add the 0-based rank of every row within its group and the size of the group.
+
+    The rank is the row's global rank less that of the group's first row, so a
+    group may hold any share of the rows without being sorted in one task. Null
+    is a group of its own. ``order`` must be total within a group. With
+    ``start_col`` the global rank of the group's first row is added too; with
+    the rank it numbers all rows.
+    """
+    start = start_col or "_start"
+    ranked = with_global_rank(df, [*group, *order], "_at", num_partitions=num_partitions)
+    # Written as a table, the groups have a known size and are broadcast only if small.
+    groups = stored(ranked.groupBy(*[F.col(g).alias(f"_group{i}") for i, g in enumerate(group)])
+                    .agg(F.min("_at").alias(start), F.count(F.lit(1)).alias(size_col)), "group-starts")
+    same = [F.col(g).eqNullSafe(F.col(f"_group{i}")) for i, g in enumerate(group)]
+    placed = ranked.join(groups, reduce(and_, same)).withColumn(rank_col, F.col("_at") - F.col(start))
+    return placed.drop("_at", *[f"_group{i}" for i in range(len(group))], *([] if start_col else ["_start"]))
+
+
 def rows_at_ranks(df: DataFrame, order: Sequence[Column | str], ranks: Sequence[int],
                   num_partitions: int | None = None) -> dict[int, dict]:
     """The rows at the given 0-based ranks of ``order`` (a total order), as dicts.
