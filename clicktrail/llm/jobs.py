@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (chat_format, decontamination, fingerprints, html_text, language_id, language_model, mixing,
-                            near_duplicates, token_counts, toxicity)
+                            near_duplicates, token_counts, toxicity, vector_duplicates)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model that learns from four of five."""
     return language_model.score_texts(_table(spark, data_dir, "documents"), training=_fold(5) != 1)
+
+
+def find_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all vectors of a label with a cosine of 0.98 or more."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
