@@ -10,7 +10,8 @@ from __future__ import annotations
 import html
 import random
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page.
 _SKIPPED = "script|style|noscript|template|title|svg|iframe|object|select|textarea"
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # a self-closed drawing is empty
-    rf"|<(?P<raw>{_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|(?P<open>\Z))|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # a self-closed drawing is empty
+    rf"|<(?P<raw>{_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|(?P<unclosed>\Z))|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.I | re.S)
 # Elements that run on within a block.
 _INLINE = frozenset("""
@@ -78,31 +79,51 @@ def _reading(text: str, linked: int) -> list[str]:
     return found
 
 
-def blocks(page: str) -> list[Block]:
-    """The leaf blocks of a page in order; character references are decoded and white space reduced."""
+@dataclass
+class _Open:
+    """An open element, with what holds for all text inside it."""
+
+    tag: str
+    around: frozenset[str]  # features of this element and those around it
+    own: str  # the innermost element that is not inline
+    links: int
+
+
+def blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """The leaf blocks of a page in order; character references are decoded and white space reduced.
+
+    With ``known``, other features of surrounding elements are left out. The
+    work grows with the length of the page, however its elements are nested.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, list[str]]] = []
+    stack = [_Open("", frozenset(), "body", 0)]
+    open_tags: Counter[str] = Counter()
     pieces: list[str] = []
-    linked = at = links = 0
+    linked = at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            around = {f for _, fs in stack for f in fs}
-            own = next((tag for tag, _ in reversed(stack) if tag not in _INLINE), "body")
-            found.append(Block(text, [*sorted(around), f"tag {own}", *_reading(text, linked)]))
+            found.append(Block(text, [*sorted(stack[-1].around), f"tag {stack[-1].own}", *_reading(text, linked)]))
         pieces.clear()
         linked = 0
 
     def take(text: str) -> None:
         nonlocal linked
         pieces.append(text)
-        linked += len(text) * (links > 0)
+        linked += len(text) * (stack[-1].links > 0)
+
+    def leave() -> str:
+        left = stack.pop().tag
+        open_tags[left] -= 1
+        return left
 
-    for token in _TOKEN.finditer(page):
+    # No tag ends after the last ">", so nothing is searched there but the start of a comment.
+    last = page.rfind(">") + 1
+    for token in _TOKEN.finditer(page, 0, last):
         take(page[at:token.start()])
-        at = token.end()
+        at = token.end() if token["open"] is None and token["unclosed"] is None else len(page)
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
@@ -111,18 +132,20 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             pieces.append(" ")
         if token["end"]:
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
+            if open_tags[tag] > 0:
+                while leave() != tag:
                     pass
         elif tag not in _VOID and not token["more"].endswith("/"):
             closed = _CLOSED_BY.get(tag, "").split()
             if tag not in _INLINE:  # formatting that was left open ends with its block
-                while stack and (stack[-1][0] in _INLINE or stack[-1][0] in closed):
-                    if stack.pop()[0] in closed and tag != "tr":
+                while stack[-1].tag in _INLINE or stack[-1].tag in closed:
+                    if leave() in closed and tag != "tr":
                         break
-            stack.append((tag, _place(tag, token["more"])))
-        links = sum(name == "a" for name, _ in stack) if tag == "a" or tag not in _INLINE else links
-    take(page[at:])
+            outer, new = stack[-1], {f for f in _place(tag, token["more"]) if known is None or f in known}
+            stack.append(_Open(tag, outer.around if new <= outer.around else outer.around | new,
+                               outer.own if tag in _INLINE else tag, outer.links + (tag == "a")))
+            open_tags[tag] += 1
+    take(page[at:].partition("<!--")[0])
     close()
     return found
 
@@ -154,7 +177,7 @@ class BlockModel:
 
     def main_text(self, page: str | None) -> str:
         """The article's blocks, joined by line feeds; empty for null and for pages without any."""
-        found = blocks(page or "")
+        found = blocks(page or "", self.weights)
         return "\n".join(b.text for b, inside in zip(found, self.decode(found), strict=True) if inside)
 
 

@@ -1,4 +1,5 @@
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -59,3 +60,18 @@ def test_pages_of_all_kinds(spark, model):
     assert texts[1] == "The title\nFirst paragraph, with a link.\nLast one."
     assert texts[2] == texts[3] == texts[4] == ""
     assert texts[5].count("\n") == 20000
+
+
+@pytest.mark.parametrize("make", [
+    lambda n: "<p>text</p>" + "<a " * n, lambda n: "<svg " * n, lambda n: "<!" * n, lambda n: "<div>x" * n, lambda n: "<b>" * n + "<p>x</p></i></q>" * n,
+    lambda n: "".join(f"<x-{i}>y" for i in range(n)), lambda n: '<a class="' * n + ">", lambda n: "<a href=x>y" * n + "</i>" * n, lambda n: "<!-- " * n])
+def test_time_grows_with_the_length_of_malformed_pages(model, make):
+    page = make(100_000)
+    start = time.perf_counter()
+    model.main_text(page)
+    assert time.perf_counter() - start < 15  # square growth would take minutes
+
+
+@pytest.mark.parametrize(("page", "texts"), [("<p>a</p>b<!-- c", ["a", "b"]), ("<p>a<!-- b <p>c</p> d", ["a"]), ("<p>a</p><script>b <i>c</i> d", ["a"]), ("<p>a</p>b <i c", ["a", "b <i c"])])
+def test_unfinished_ends(page, texts):
+    assert [b.text for b in blocks(page)] == texts
