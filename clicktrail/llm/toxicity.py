@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.session import stored
+
 STEM = 4  # letters of a word that a lexicon entry holds; endings vary
 NEAR = 5  # words between a lexicon word and a second person
 # Second-person words in English, German, French, Spanish, Italian and Portuguese.
@@ -28,7 +30,8 @@ tú ti tus usted ustedes vosotros vuestro tuo tua voi vostro você seu sua
 # What stands for a letter in disguised spellings.
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "l"})
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!|*][0-9@$!|*]?[^\W\d_](?:[0-9@$!|*]?[^\W\d_])*")
+# Starts only where a word does, so a long word is read once.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!|*][0-9@$!|*]?[^\W\d_](?:[0-9@$!|*]?[^\W\d_])*")
 _CAPITALS = re.compile(r"\b[A-ZÀ-ÖØ-Þ]{2,}\b")
 FEATURES = ("lexicon_density", "lexicon_words", "lexicon_weight", "near_second_person", "capital_letters",
             "capital_words", "exclamations", "punctuation", "disguised_words", "length")
@@ -173,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, trees: int =
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = max_rows / max(marked.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.select("doc_id", "text").join(F.broadcast(marked.where(draw < share)), "doc_id")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(marked.where(draw < share)), "doc_id"), "labelled-sample")
     lexicon = learn_lexicon(sample)
 
     @F.pandas_udf("array<double>")

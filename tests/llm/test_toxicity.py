@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 
@@ -49,3 +50,10 @@ def test_held_out_labels_and_blank_rows(spark):
     unlearned = fit(docs, labels.limit(0))
     assert drop_toxic(docs, unlearned).count() == docs.count()
     assert drop_toxic(docs.limit(0), fit(docs.limit(0), labels)).count() == 0
+
+
+def test_very_long_words_are_read_once():
+    start = time.perf_counter()
+    for text in ("a" * 1_000_000, "a!" * 500_000, "a1" * 500_000, "A" * 1_000_000 + "b", "!" * 1_000_000):
+        features(text, {"aaaa": 1.0})
+    assert time.perf_counter() - start < 20  # square growth would take hours
