@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.parse import client_time_from_text, item_from_text
@@ -11,6 +15,8 @@ from clicktrail.operators import serving_metrics as sm
 from clicktrail.operators.requests import validate_requests
 from clicktrail.plans import online
 from clicktrail.sources.tables import read_log
+from clicktrail.streaming.online import close_sessions
+from clicktrail.streaming.sinks import latest_state
 
 
 def as_rows(df):
@@ -22,7 +28,7 @@ def as_rows(df):
     ("serving_log", online.request_histograms, lambda log: sm.request_histograms(sm.window_metrics(sm.served_calls(log)))),
     ("serving_log", online.latency_quantiles, lambda log: sm.latency_quantiles(sm.window_metrics(sm.served_calls(log)))),
     ("serving_log", online.stream_alerts, lambda log: sm.sustained_alerts(sm.minute_breaches(log))),
-    ("view_events", online.stream_sessions, lambda log: online.sessionize(online.online_views(log))),
+    ("view_events", partial(online.stream_sessions, delay="1000 days"), lambda log: online.sessionize(online.online_views(log))),
 ])
 def test_restart_with_late_rows_equals_batch(spark, small_dir, tmp_path, table, streamed, batch):
     log = read_log(spark, small_dir, table)
@@ -35,6 +41,43 @@ def test_restart_with_late_rows_equals_batch(spark, small_dir, tmp_path, table,
     assert as_rows(again) == as_rows(batch(log))
 
 
+def test_runs_emit_every_session_once(spark, small_dir, tmp_path):
+    log = read_log(spark, small_dir, "view_events").withColumn("part", F.ntile(4).over(Window.orderBy("received_at")))
+    folder, job, emitted = f"{tmp_path}/in/view_events.parquet", str(tmp_path / "job"), []
+    for part in range(1, 5):
+        log.where(F.col("part") == part).drop("part").write.mode("append").parquet(folder)
+        closed = online.stream_sessions(spark, str(tmp_path / "in"), out_dir=job, close_at_end=False)
+        rows = as_rows(closed)
+        assert set(emitted) <= set(rows) and len(rows) == len(set(rows))
+        # Only what may still change is kept: the last hours, not the log.
+        kept = latest_state(spark, f"{job}/out/open").count()
+        assert part == 1 or kept < log.where(F.col("part") <= part).count() / 2
+        emitted = rows
+    expected = as_rows(online.sessionize(online.online_views(log.drop("part"))))
+    assert set(emitted) < set(expected)
+    assert as_rows(online.stream_sessions(spark, str(tmp_path / "in"), out_dir=job)) == expected
+
+
+def test_a_repeated_batch_changes_nothing(spark, small_dir, tmp_path):
+    log = read_log(spark, small_dir, "view_events")
+    halves = [log.where(F.col("received_at") < "2026-05-27"), log.where(F.col("received_at") >= "2026-05-27")]
+    for attempt in range(2):  # the second batch fails after writing and runs again
+        for batch_id in range(attempt, 2):
+            close_sessions(halves[batch_id], batch_id, str(tmp_path), "7 hours", 30)
+    emitted = spark.read.parquet(f"{tmp_path}/closed").drop("batch_id")
+    still_open = online.sessionize(online.online_views(latest_state(spark, f"{tmp_path}/open")))
+    assert as_rows(emitted.unionByName(still_open)) == as_rows(online.sessionize(online.online_views(log)))
+
+
+def test_request_counts_stay_in_few_files(spark, small_dir, tmp_path):
+    log, job = read_log(spark, small_dir, "serving_log"), str(tmp_path / "job")
+    for part in range(4):
+        log.where(F.col("log_id") % 4 == part).write.mode("append").parquet(f"{tmp_path}/in/serving_log.parquet")
+        counts = online.request_metrics(spark, str(tmp_path / "in"), out_dir=job)
+    assert as_rows(counts) == as_rows(sm.window_metrics(sm.served_calls(log)))
+    assert len(os.listdir(f"{job}/out")) == 2
+
+
 def test_strict_parsing(spark):
     texts = ["12", " 12.0 ", "12d", "1e1", "12:30", "2026", "2026-05-19T01:13:52.5Z"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
@@ -46,8 +89,14 @@ def test_strict_parsing(spark):
 def test_requests_must_be_one_json_object(spark):
     good = '{"item_sequence": [1]}'
     payloads = [good, good + " trailing", "{'item_sequence': [1]}", '{"item_sequence": [1], "session_id": null}']
+    reasons = [None, "bad_json", "bad_json", "bad_session_id"]
+    for more in (" {}", "}", ",{}", "],[{}", ' , {"top_k": 1}', "{}", "]}"):
+        payloads.append(good + more)
+        reasons.append("bad_json")
+    payloads += [f"\n {good} \t", "[" + good + "]", "", None]
+    reasons += [None, "bad_json", "bad_json", "bad_json"]
     rows = spark.createDataFrame(list(enumerate(payloads)), "request_id int, payload string")
-    assert [r["reject_reason"] for r in validate_requests(rows).orderBy("request_id").collect()] == [None, "bad_json", "bad_json", "bad_session_id"]
+    assert [r["reject_reason"] for r in validate_requests(rows).orderBy("request_id").collect()] == reasons
 
 
 def test_missing_column_raises(spark, tmp_path):
