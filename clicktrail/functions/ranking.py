@@ -97,15 +97,27 @@ def with_group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column
     return placed.drop("_at", *[f"_group{i}" for i in range(len(group))], *([] if start_col else ["_start"]))
 
 
-def rows_at_ranks(df: DataFrame, order: Sequence[Column | str], ranks: Sequence[int],
+def rows_at_ranks(df: DataFrame, order: Sequence[str], ranks: Sequence[int],
                   num_partitions: int | None = None) -> dict[int, dict]:
-    """The rows at the given 0-based ranks of ``order`` (a total order), as dicts.
+    """The rows at the given 0-based ranks of ``order`` (columns in a total order), as dicts.
 
-    Only the requested rows reach the driver.
+    Counts per value of the first column tell which value a rank falls on, so
+    only the rows with these values are sorted by the other columns. Only the
+    requested rows reach the driver.
     """
-    wanted = [int(r) for r in ranks if r is not None and r >= 0]
+    wanted = sorted({int(r) for r in ranks if r is not None and r >= 0})
     if not wanted:
         return {}
-    ranked = with_global_rank(df, order, "_rank", num_partitions=num_partitions)
-    found = ranked.where(F.col("_rank").isin(wanted)).collect()
-    return {int(r["_rank"]): {k: v for k, v in r.asDict().items() if k != "_rank"} for r in found}
+    first, rest = order[0], order[1:]
+    counted = with_global_rank(df.groupBy(first).agg(F.count(F.lit(1)).alias("_n")), [first], "_rank",
+                               running_sum_of="_n", running_col="_end", num_partitions=num_partitions)
+    start = F.col("_end") - F.col("_n")
+    hit = F.filter(F.array(*[F.lit(r).cast("bigint") for r in wanted]), lambda r: (r >= start) & (r < F.col("_end")))
+    found = {}
+    for value in counted.select(first, start.alias("_start"), hit.alias("_hit")).where(F.size("_hit") > 0).collect():
+        inside = df.where(F.col(first).eqNullSafe(F.lit(value[first])))
+        offsets = {r - value["_start"]: r for r in value["_hit"]}
+        ranked = with_global_rank(inside, rest or [first], "_rank", num_partitions=num_partitions)
+        for row in ranked.where(F.col("_rank").isin(list(offsets))).collect():
+            found[offsets[row["_rank"]]] = {k: v for k, v in row.asDict().items() if k != "_rank"}
+    return found

@@ -5,14 +5,24 @@ event_ts, timeframe, user_id``. ``pos`` numbers the views of a session from 1
 in the order (event time, timeframe, item, user with nulls first), which is the
 only order the later jobs use. Every step keeps the data partitioned by
 session, so chained steps reuse one shuffle.
+
+That puts a session into one task. The few sessions too long for it, crawlers or
+a shared device, are found once in the raw log and passed to the steps as
+``long``; their rows are ordered over many tasks, with the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.parse import event_time_from_text, item_from_text
+from clicktrail.functions.ranking import with_group_rank
+from clicktrail.session import stored
+
+LONG_SESSION = 1_000_000  # rows of a session that one task still orders
 
 
 def session_order() -> list[Column]:
@@ -20,6 +30,29 @@ def session_order() -> list[Column]:
     return [F.col("event_ts"), F.col("timeframe"), F.col("item_id"), F.col("user_id").asc_nulls_first()]
 
 
+def long_sessions(log: DataFrame, rows: int = LONG_SESSION) -> DataFrame | None:
+    """Ids of the sessions with more than ``rows`` rows, or None if there are none."""
+    if log.count() <= rows:
+        return None
+    found = log.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > rows) & F.col("session_id").isNotNull())
+    found = stored(found.select("session_id"), "long-sessions")
+    return None if found.isEmpty() else found
+
+
+def _by_length(df: DataFrame, long: DataFrame | None, short_step: Callable[[DataFrame], DataFrame],
+               long_step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``short_step`` on the rows of ordinary sessions and ``long_step`` on those of long ones."""
+    if long is None:
+        return short_step(df)
+    return short_step(df.join(long, "session_id", "left_anti")).unionByName(long_step(df.join(long, "session_id", "left_semi")))
+
+
+def _numbered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Set ``pos`` to 1..n within each session in the given order, whatever the sessions' length."""
+    ranked = with_group_rank(df.drop("pos"), ["session_id"], order, "_rank", "_size")
+    return ranked.withColumn("pos", (F.col("_rank") + 1).cast("int")).drop("_rank", "_size")
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("session_id"), F.col("user_id"),
@@ -28,7 +61,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
         F.col("timeframe").try_cast("bigint").alias("timeframe"))
 
 
-def clean_interactions(raw: DataFrame) -> DataFrame:
+def clean_interactions(raw: DataFrame, long: DataFrame | None = None) -> DataFrame:
     """Typed, ordered session events from the raw view log.
 
     Drops rows whose session, item, event date or timeframe is null or
@@ -37,8 +70,9 @@ def clean_interactions(raw: DataFrame) -> DataFrame:
     kept = _parsed(raw).where(F.col("session_id").isNotNull() & F.col("item_id").isNotNull()
                               & F.col("event_ts").isNotNull() & F.col("timeframe").isNotNull())
     w = Window.partitionBy("session_id").orderBy(*session_order())
-    return kept.select("session_id", F.row_number().over(w).alias("pos"), "item_id",
-                       "event_ts", "timeframe", "user_id")
+    return _by_length(kept, long, lambda rows: rows.withColumn("pos", F.row_number().over(w)),
+                      lambda rows: _numbered(rows, session_order())).select(
+        "session_id", "pos", "item_id", "event_ts", "timeframe", "user_id")
 
 
 def clean_drop_counts(raw: DataFrame) -> DataFrame:
@@ -64,17 +98,26 @@ def clean_drop_counts(raw: DataFrame) -> DataFrame:
         for r in ("null_key", "bad_date", "bad_item", "null_timeframe")])).alias("r")).select("r.*")
 
 
-def renumber(df: DataFrame) -> DataFrame:
+def renumber(df: DataFrame, long: DataFrame | None = None) -> DataFrame:
     """Renumber ``pos`` 1..n within each session, keeping the existing order."""
     w = Window.partitionBy("session_id").orderBy("pos")
-    return df.withColumn("pos", F.row_number().over(w))
+    return _by_length(df, long, lambda rows: rows.withColumn("pos", F.row_number().over(w)),
+                      lambda rows: _numbered(rows.withColumn("_old", F.col("pos")), ["_old"]).select(df.columns))
 
 
-def filter_short_sessions(df: DataFrame, min_length: int = 2) -> DataFrame:
-    """Keep sessions with at least ``min_length`` rows, repeats counted; pos unchanged."""
+def _with_length(df: DataFrame, long: DataFrame | None) -> DataFrame:
+    """Add ``_len``, the number of rows of the session."""
     w = Window.partitionBy("session_id")
-    return (df.withColumn("_len", F.count(F.lit(1)).over(w))
-            .where(F.col("_len") >= min_length).drop("_len"))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("_len")), "session_id")
+
+    return _by_length(df, long, lambda rows: rows.withColumn("_len", F.count(F.lit(1)).over(w)), joined)
+
+
+def filter_short_sessions(df: DataFrame, min_length: int = 2, long: DataFrame | None = None) -> DataFrame:
+    """Keep sessions with at least ``min_length`` rows, repeats counted; pos unchanged."""
+    return _with_length(df, long).where(F.col("_len") >= min_length).drop("_len")
 
 
 def item_frequencies(df: DataFrame) -> DataFrame:
@@ -103,36 +146,36 @@ def removed_items(df: DataFrame, min_frequency: int = 5) -> DataFrame:
     return item_frequencies(df).where(F.col("n") < min_frequency)
 
 
-def truncate_sessions(df: DataFrame, max_length: int) -> DataFrame:
+def truncate_sessions(df: DataFrame, max_length: int, long: DataFrame | None = None) -> DataFrame:
     """Keep the last ``max_length`` rows of every session, renumbering pos from 1."""
     if max_length is None:
         return df
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    w = Window.partitionBy("session_id")
-    kept = (df.withColumn("_len", F.count(F.lit(1)).over(w))
-            .where(F.col("pos") > F.col("_len") - max_length))
-    return renumber(kept.drop("_len"))
+    kept = _with_length(df, long).where(F.col("pos") > F.col("_len") - max_length)
+    return renumber(kept.drop("_len"), long)
 
 
-def truncate_tail(df: DataFrame, max_length: int) -> DataFrame:
+def truncate_tail(df: DataFrame, max_length: int, long: DataFrame | None = None) -> DataFrame:
     """Keep the last ``max_length`` rows per session by descending rank (gapped pos allowed)."""
     w = Window.partitionBy("session_id").orderBy(F.col("pos").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_length).drop("_r")
+    return _by_length(
+        df, long, lambda rows: rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_length).drop("_r"),
+        lambda rows: with_group_rank(rows, ["session_id"], ["pos"], "_r", "_n").where(F.col("_r") >= F.col("_n") - max_length).drop("_r", "_n"))
 
 
-def dedup_session_items(df: DataFrame, keep: str = "first") -> DataFrame:
+def dedup_session_items(df: DataFrame, keep: str = "first", long: DataFrame | None = None) -> DataFrame:
     """One row per (session, item): the first or last occurrence; pos renumbered."""
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     order: Column = F.col("pos").asc() if keep == "first" else F.col("pos").desc()
     w = Window.partitionBy("session_id", "item_id").orderBy(order)
     kept = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    return renumber(kept)
+    return renumber(kept, long)
 
 
 def preprocess(clean: DataFrame, min_length: int = 2, max_length: int | None = 20,
-               min_frequency: int = 5, allow_duplicates: bool = True) -> DataFrame:
+               min_frequency: int = 5, allow_duplicates: bool = True, long: DataFrame | None = None) -> DataFrame:
     """The fixed one-pass recipe: short sessions, truncation, rare items, short
     sessions and truncation again, then optional per-session dedup.
 
@@ -140,13 +183,13 @@ def preprocess(clean: DataFrame, min_length: int = 2, max_length: int | None = 2
     ``min_frequency``. pos is renumbered 1..n per session.
     """
     df = clean.select("session_id", "pos", "item_id", "event_ts", "timeframe")
-    df = filter_short_sessions(df, min_length)
+    df = filter_short_sessions(df, min_length, long)
     if max_length is not None:
-        df = truncate_tail(df, max_length)
+        df = truncate_tail(df, max_length, long)
     df = filter_rare_items(df, min_frequency)
-    df = filter_short_sessions(df, min_length)
+    df = filter_short_sessions(df, min_length, long)
     if max_length is not None:
-        df = truncate_tail(df, max_length)
+        df = truncate_tail(df, max_length, long)
     if not allow_duplicates:
-        df = dedup_session_items(df)
-    return renumber(df)
+        df = dedup_session_items(df, long=long)
+    return renumber(df, long)

@@ -63,8 +63,8 @@ def split_by_ratio(df: DataFrame, val_ratio: float = 0.1, test_ratio: float = 0.
     """Cut rows in (event_ts, session, pos) order at fixed shares; sessions may be cut.
 
     The cut rows a = floor(n(1-val-test)) and b = floor(n(1-test)) use double
-    arithmetic. Only the two keys at those ranks are looked up (distributed
-    rank), then every row is compared with them in place.
+    arithmetic. Only the two keys at those ranks are looked up, sorting just the
+    rows of the times they fall on; then every row is compared with them in place.
     """
     if not (0 <= val_ratio < 1 and 0 <= test_ratio < 1 and val_ratio + test_ratio < 1):
         raise ValueError("ratios must lie in [0, 1) and sum below 1")

@@ -23,7 +23,14 @@ log = logging.getLogger(__name__)
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log of the folder's view_log."""
-    return prepare.clean_interactions(read_log(spark, data_dir, "view_log"))
+    return _clean_and_long(spark, data_dir)[0]
+
+
+def _clean_and_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """The clean log, and its sessions that are too long for one task."""
+    raw = read_log(spark, data_dir, "view_log")
+    long = prepare.long_sessions(raw)
+    return prepare.clean_interactions(raw, long), long
 
 
 def ingest_view_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +44,7 @@ def clean_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_log(spark, data_dir, "view_log")
     for row in prepare.clean_drop_counts(raw).collect():
         log.info("clean log dropped %s rows: %s", row["rows"], row["reason"])
-    return prepare.clean_interactions(raw)
+    return prepare.clean_interactions(raw, prepare.long_sessions(raw))
 
 
 def validate_view_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,8 +58,8 @@ def validate_view_log(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def filter_short_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-log rows of sessions with at least 2 rows."""
-    c = clean_log(spark, data_dir).select("session_id", "pos", "item_id", "event_ts", "timeframe")
-    return prepare.filter_short_sessions(c, 2)
+    clean, long = _clean_and_long(spark, data_dir)
+    return prepare.filter_short_sessions(clean.select("session_id", "pos", "item_id", "event_ts", "timeframe"), 2, long)
 
 
 def filter_rare_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,21 +77,21 @@ def filter_rare_items(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def truncate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 4 clean events of every session, renumbered."""
-    c = clean_log(spark, data_dir).select("session_id", "pos", "item_id", "event_ts")
-    return prepare.truncate_sessions(c, 4)
+    clean, long = _clean_and_long(spark, data_dir)
+    return prepare.truncate_sessions(clean.select("session_id", "pos", "item_id", "event_ts"), 4, long)
 
 
 def dedup_session_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first clean event of each (session, item), renumbered."""
-    c = clean_log(spark, data_dir).select("session_id", "pos", "item_id", "event_ts")
-    return prepare.dedup_session_items(c, "first")
+    clean, long = _clean_and_long(spark, data_dir)
+    return prepare.dedup_session_items(clean.select("session_id", "pos", "item_id", "event_ts"), "first", long)
 
 
 def preprocess_view_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default recipe's one-pass filtering, persisted as a table."""
     r = RECIPES["default"]
-    df = prepare.preprocess(clean_log(spark, data_dir), r.min_length, r.max_length, r.min_frequency,
-                            r.allow_duplicates)
+    clean, long = _clean_and_long(spark, data_dir)
+    df = prepare.preprocess(clean, r.min_length, r.max_length, r.min_frequency, r.allow_duplicates, long)
     out = out_dir or fresh_dir(spark, "clean_interactions")
     df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -66,9 +66,13 @@ EXAMPLE_COLUMNS = ["data_version", "split", "session_id", "item_seq_len", "x", "
 
 @dataclass
 class SessionDataset:
-    """Lazily built parts of one dataset version over a clean log."""
+    """Lazily built parts of one dataset version over a clean log.
+
+    ``long`` names the sessions that are too long for one task, if any.
+    """
     clean: DataFrame
     recipe: Recipe = field(default_factory=Recipe)
+    long: DataFrame | None = None
 
     @cached_property
     def preprocessed(self) -> DataFrame:
@@ -78,7 +82,7 @@ class SessionDataset:
         otherwise run twice.
         """
         r = self.recipe
-        rows = prepare.preprocess(self.clean, r.min_length, r.max_length, r.min_frequency, r.allow_duplicates)
+        rows = prepare.preprocess(self.clean, r.min_length, r.max_length, r.min_frequency, r.allow_duplicates, self.long)
         return stored(splits.with_session_end(rows), "filtered")
 
     @cached_property
@@ -152,7 +156,9 @@ class SessionDataset:
 
 def dataset(spark: SparkSession, data_dir: str, recipe: str | Recipe = "default") -> SessionDataset:
     r = RECIPES[recipe] if isinstance(recipe, str) else recipe
-    return SessionDataset(prepare.clean_interactions(read_log(spark, data_dir, "view_log")), r)
+    raw = read_log(spark, data_dir, "view_log")
+    long = prepare.long_sessions(raw)
+    return SessionDataset(prepare.clean_interactions(raw, long), r, long)
 
 
 def build_dataset(ds: SessionDataset, out_dir: str) -> DataFrame:
