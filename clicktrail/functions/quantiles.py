@@ -25,16 +25,19 @@ def lerp(lo: float, hi: float, t: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_col: str | None = None) -> dict:
+                    group_col: str | None = None, count_col: str | None = None) -> dict:
     """Quantiles of ``value_col`` (nulls and NaN ignored), per group when ``group_col`` is set.
 
+    With ``count_col`` every row stands for that many equal values.
+
     Returns {group: [q for p in probs]} (group None without ``group_col``);
     a group without values is absent.
     """
     g = F.col(group_col) if group_col else F.lit(None).cast("string")
-    vals = df.select(g.alias("_g"), F.col(value_col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = {r["_g"]: int(r["n"]) for r in vals.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    times = F.col(count_col) if count_col else F.lit(1)
+    vals = df.select(g.alias("_g"), F.col(value_col).cast("double").alias("_v"), times.cast("bigint").alias("_times")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_times") > 0))
+    counts = {r["_g"]: int(r["n"]) for r in vals.groupBy("_g").agg(F.sum("_times").alias("n")).collect()}
     if not counts:
         return {}
     groups = sorted(counts, key=lambda x: (x is None, x))
@@ -56,7 +59,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             wanted[starts[key] + lo] = None
             wanted[starts[key] + hi] = None
     # Equal values are counted first, so one frequent value is one row and not one large task.
-    ranked = with_global_rank(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n")),
+    ranked = with_global_rank(vals.groupBy("_g", "_v").agg(F.sum("_times").alias("_n")),
                               [F.col("_g").asc_nulls_first(), F.col("_v")], "_rank", running_sum_of="_n", running_col="_end")
     start = F.col("_end") - F.col("_n")
     here = F.filter(F.array(*[F.lit(w) for w in wanted]), lambda w: (w >= start) & (w < F.col("_end")))

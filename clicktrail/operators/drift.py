@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clicktrail.functions.quantiles import exact_quantiles
 from clicktrail.operators.evaluate import SEVERITY
 from clicktrail.operators.profile import item_counts, top_items
+from clicktrail.session import stored
 
 PSI_FEATURES = ["session_length", "unique_items", "repeat_ratio", "duration_seconds"]
 # Thresholds of each check: (warning, critical); for overlap, low scores are bad.
@@ -61,16 +62,41 @@ def session_features(df: DataFrame, vocab: DataFrame | None = None) -> DataFrame
         (F.col("oov_count") / F.col("session_length")).alias("oov_ratio"))
 
 
-def _long_values(features: DataFrame, cols: list[str], side: str) -> DataFrame:
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
-                                  for c in cols])).alias("r")
-    vals = features.select(stacked).select("r.*").where(
-        F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(math.inf)))
-    return vals.withColumn("side", F.lit(side))
+def value_counts(ref: DataFrame, cur: DataFrame, cols: list[str] = PSI_FEATURES) -> DataFrame:
+    """How often each finite value of each column occurs on both sides: ``feature, v, ref, cur``.
+
+    Counts of separate parts of a side can be added up.
+    """
+    def stacked(features: DataFrame, is_ref: int) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]))
+        return features.select(cells.alias("r")).select("r.*", F.lit(is_ref).alias("is_ref"))
+
+    vals = stacked(ref, 1).unionByName(stacked(cur, 0)).where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(math.inf)))
+    return vals.groupBy("feature", "v").agg(F.sum("is_ref").alias("ref"), F.sum(1 - F.col("is_ref")).alias("cur"))
 
 
 def psi(ref: DataFrame, cur: DataFrame, cols: list[str] = PSI_FEATURES, bins: int = 10) -> DataFrame:
-    """PSI per column between two feature tables.
+    """PSI per column between two feature tables; see :func:`psi_of_counts`.
+
+    The features are read once, into a small table of value counts.
+    """
+    return psi_of_counts(stored(value_counts(ref, cur, cols), "feature-counts"), cols, bins)
+
+
+def _inner_edges(stats: Row | None, quantiles: list[float], spread: float) -> list[float] | float:
+    """Edges between the bins of a feature, or its PSI where that needs no bins."""
+    n_ref, n_cur = (stats["n_ref"], stats["n_cur"]) if stats else (0, 0)
+    if n_ref == 0 or n_cur == 0:
+        return 0.0 if n_ref == n_cur else 1.0
+    if stats["low"] == stats["high"]:
+        span = max(0.5, abs(stats["low"]) * 0.01, spread)
+        return [stats["low"] - span, stats["low"] + span]
+    edges = sorted(set(quantiles))
+    return edges[1:-1] if len(edges) >= 3 else 0.0
+
+
+def psi_of_counts(counts: DataFrame, cols: list[str] = PSI_FEATURES, bins: int = 10) -> DataFrame:
+    """PSI per column from ``value_counts``.
 
     Edges: the baseline's bins+1 linear quantiles, deduplicated, with the ends
     replaced by -/+ infinity; a constant baseline c gets inner edges
@@ -78,54 +104,30 @@ def psi(ref: DataFrame, cur: DataFrame, cols: list[str] = PSI_FEATURES, bins: in
     edges give PSI 0. Bins are closed on the left. Shares are floored at 1e-6
     without renormalising. Both sides empty gives 0, one side empty 1.
     """
-    spark = ref.sparkSession
-    vals = _long_values(ref, cols, "ref").unionByName(_long_values(cur, cols, "cur"))
-    stats = {r["feature"]: r for r in vals.groupBy("feature").agg(
-        F.count_if(F.col("side") == "ref").alias("n_ref"), F.count_if(F.col("side") == "cur").alias("n_cur"),
-        F.min(F.when(F.col("side") == "ref", F.col("v"))).alias("ref_min"),
-        F.max(F.when(F.col("side") == "ref", F.col("v"))).alias("ref_max"),
-        F.stddev_pop(F.when(F.col("side") == "cur", F.col("v"))).alias("cur_sd")).collect()}
-    varying = [c for c in cols if c in stats and stats[c]["n_ref"] > 0 and stats[c]["n_cur"] > 0
-               and stats[c]["ref_min"] != stats[c]["ref_max"]]
-    qs = exact_quantiles(vals.where((F.col("side") == "ref") & F.col("feature").isin(varying)), "v",
-                         [i / bins for i in range(bins + 1)], "feature") if varying else {}
-    fixed, edge_rows = {}, []
-    for c in cols:
-        s = stats.get(c)
-        n_ref = s["n_ref"] if s else 0
-        n_cur = s["n_cur"] if s else 0
-        if n_ref == 0 or n_cur == 0:
-            fixed[c] = 0.0 if n_ref == n_cur else 1.0
-            continue
-        if s["ref_min"] == s["ref_max"]:
-            center = float(s["ref_min"])
-            span = max(0.5, abs(center) * 0.01, float(s["cur_sd"] or 0.0))
-            inner = [center - span, center + span]
-        else:
-            edges = sorted(set(qs[c]))
-            if len(edges) < 3:
-                fixed[c] = 0.0
-                continue
-            inner = edges[1:-1]
-        edge_rows.append((c, [float(e) for e in inner]))
-    out = [(c, v) for c, v in fixed.items()]
-    result = spark.createDataFrame(out, "feature string, psi double")
-    if edge_rows:
-        edges = spark.createDataFrame(edge_rows, "feature string, inner array<double>")
-        binned = (vals.join(F.broadcast(edges), "feature")
-                  .select("feature", "side", F.size(F.filter("inner", lambda e: e <= F.col("v"))).alias("bin")))
-        counts = binned.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("c"))
-        all_bins = edges.select("feature", F.explode(F.sequence(F.lit(0), F.size("inner"))).alias("bin"))
-        tot = counts.groupBy("feature", "side").agg(F.sum("c").alias("t"))
-        share = (counts.join(tot, ["feature", "side"])
-                 .select("feature", "bin", "side", F.greatest(F.col("c") / F.col("t"), F.lit(SHARE_FLOOR)).alias("s")))
-        wide = share.groupBy("feature", "bin").pivot("side", ["ref", "cur"]).agg(F.first("s"))
-        full = all_bins.join(wide, ["feature", "bin"], "left").select(
-            "feature", F.coalesce("ref", F.lit(SHARE_FLOOR)).alias("r"), F.coalesce("cur", F.lit(SHARE_FLOOR)).alias("c"))
-        scored = full.groupBy("feature").agg(
-            F.greatest(F.sum((F.col("c") - F.col("r")) * F.ln(F.col("c") / F.col("r"))), F.lit(0.0)).alias("psi"))
-        result = result.unionByName(scored)
-    return result
+    spark = counts.sparkSession
+    on_ref = F.when(F.col("ref") > 0, F.col("v"))
+    stats = {r["feature"]: r for r in counts.groupBy("feature").agg(
+        F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"), F.min(on_ref).alias("low"), F.max(on_ref).alias("high"),
+        (F.sum(F.col("cur") * F.col("v")) / F.sum("cur")).alias("mean")).collect()}
+    constant = [c for c, s in stats.items() if s["n_ref"] and s["n_cur"] and s["low"] == s["high"]]
+    varying = [c for c, s in stats.items() if s["n_ref"] and s["n_cur"] and s["low"] != s["high"]]
+    spread = {c: counts.where(F.col("feature") == c).agg(F.sqrt(
+        F.sum(F.col("cur") * F.pow(F.col("v") - stats[c]["mean"], 2)) / stats[c]["n_cur"])).first()[0] for c in constant}
+    quantiles = exact_quantiles(counts.where(F.col("feature").isin(varying)), "v", [i / bins for i in range(bins + 1)],
+                                "feature", "ref") if varying else {}
+    edges = {c: _inner_edges(stats.get(c), quantiles.get(c, []), spread.get(c, 0.0)) for c in cols}
+    scores = {c: e for c, e in edges.items() if isinstance(e, float)}
+    inner = {c: e for c, e in edges.items() if isinstance(e, list)}
+    if inner:
+        edge_rows = F.broadcast(spark.createDataFrame(list(inner.items()), "feature string, inner array<double>"))
+        binned = counts.join(edge_rows, "feature").groupBy(
+            "feature", F.size(F.filter("inner", lambda e: e <= F.col("v"))).alias("bin")).agg(F.sum("ref").alias("ref"), F.sum("cur").alias("cur"))
+        found = {(r["feature"], r["bin"]): r for r in binned.collect()}  # at most bins rows a feature
+        for c, e in inner.items():
+            rows = [found.get((c, b)) for b in range(len(e) + 1)]
+            r, q = ([max((row[side] if row else 0) / stats[c][f"n_{side}"], SHARE_FLOOR) for row in rows] for side in ("ref", "cur"))
+            scores[c] = max(sum((b - a) * math.log(b / a) for a, b in zip(r, q, strict=True)), 0.0)
+    return spark.createDataFrame([(c, scores[c]) for c in cols], "feature string, psi double")
 
 
 def js_divergence(ref_counts: DataFrame, cur_counts: DataFrame) -> DataFrame:
