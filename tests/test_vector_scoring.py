@@ -8,7 +8,7 @@ import pytest
 
 from clicktrail.models import graph_model as gm
 from clicktrail.models import jobs
-from clicktrail.operators.recommend import best_items, item_matrix, ranked_rows, top_k_lists
+from clicktrail.operators.recommend import best_items, blocks_by_length, blocks_to_score, item_matrix, ranked_rows, top_k_lists
 from clicktrail.operators.profile import session_lengths
 from clicktrail.plans import cleaning, profiling
 
@@ -39,6 +39,22 @@ def test_top_k_matches_brute_force(spark, max_broadcast_bytes):
     assert np.allclose([r[3] for r in rows], [w[3] for w in want])
 
 
+def test_blocks_of_short_vectors_are_skipped(spark):
+    rng = np.random.default_rng(11)
+    lengths = 0.9 ** np.arange(200)
+    items = [(i, (v / np.linalg.norm(v) * lengths[i]).tolist(), float(rng.uniform(0, 0.01))) for i, v in enumerate(rng.normal(size=(200, 3)))]
+    queries = [(q, rng.normal(size=3).tolist(), 5) for q in range(30)]
+    rows = spark.createDataFrame(items, "item_id bigint, vec array<double>, bias double")
+    blocks = blocks_by_length(rows, 20)
+    assert {r.iblock for r in blocks.where("item_id < 20").collect()} == {0} and blocks.where("iblock = 9").count() == 20
+    q = spark.createDataFrame(queries, "qkey bigint, qvec array<double>, qk int")
+    best = {key: sorted((float(np.dot(qv, v)) + b for _, v, b in items[:20]), reverse=True) for key, qv, _ in queries}
+    first = spark.createDataFrame([(key, [], scores) for key, scores in best.items()], "qkey bigint, item_ids array<bigint>, scores array<double>")
+    kept = {tuple(r) for r in blocks_to_score(q, first, blocks, 1.0).collect()}
+    needed = {(key, i // 20) for key, qv, _ in queries for i, v, b in items[20:] if float(np.dot(qv, v)) + b >= best[key][4]}
+    assert needed <= kept and len(kept) < 0.5 * 30 * 9
+
+
 @pytest.mark.parametrize("query_block, item_block", [(256, 1000), (3, 7), (1, 1)])
 def test_block_sizes_do_not_change_the_best_items(query_block, item_block):
     rng = np.random.default_rng(3)
