@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clicktrail.functions.quantiles import exact_quantiles
@@ -62,16 +62,21 @@ def session_features(df: DataFrame, vocab: DataFrame | None = None) -> DataFrame
         (F.col("oov_count") / F.col("session_length")).alias("oov_ratio"))
 
 
+def feature_cells(cols: list[str]) -> Column:
+    """The columns as an array of ``feature, v`` without nulls, NaN and infinities."""
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
+    return F.filter(cells, lambda x: x["v"].isNotNull() & ~F.isnan(x["v"]) & (F.abs(x["v"]) != F.lit(math.inf)))
+
+
 def value_counts(ref: DataFrame, cur: DataFrame, cols: list[str] = PSI_FEATURES) -> DataFrame:
     """How often each finite value of each column occurs on both sides: ``feature, v, ref, cur``.
 
     Counts of separate parts of a side can be added up.
     """
     def stacked(features: DataFrame, is_ref: int) -> DataFrame:
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]))
-        return features.select(cells.alias("r")).select("r.*", F.lit(is_ref).alias("is_ref"))
+        return features.select(F.explode(feature_cells(cols)).alias("r")).select("r.*", F.lit(is_ref).alias("is_ref"))
 
-    vals = stacked(ref, 1).unionByName(stacked(cur, 0)).where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(math.inf)))
+    vals = stacked(ref, 1).unionByName(stacked(cur, 0))
     return vals.groupBy("feature", "v").agg(F.sum("is_ref").alias("ref"), F.sum(1 - F.col("is_ref")).alias("cur"))
 
 
@@ -183,12 +188,16 @@ def _grade_high(score, limits):
 
 def drift_report(ref: DataFrame, cur: DataFrame, vocab: DataFrame, top_n: int = 100) -> DataFrame:
     """Seven graded checks plus an 'overall' row (worst status; score = checks not ok)."""
-    spark = ref.sparkSession
-    ref_f, cur_f = session_features(ref), session_features(cur)
-    p = psi(ref_f, cur_f).select(F.col("feature").alias("check"), F.lit("psi").alias("method"),
-                                 F.col("psi").alias("score"))
+    return graded_checks(psi(session_features(ref), session_features(cur)), item_counts(ref), item_counts(cur),
+                         vocab_coverage(cur, vocab), top_n)
+
+
+def graded_checks(feature_psi: DataFrame, rc: DataFrame, cc: DataFrame, coverage: DataFrame, top_n: int = 100) -> DataFrame:
+    """The report's rows from the PSI per feature, the views per item (``item_id, n``)
+    of both windows and the current window's ``oov_ratio``."""
+    spark = rc.sparkSession
+    p = feature_psi.select(F.col("feature").alias("check"), F.lit("psi").alias("method"), F.col("psi").alias("score"))
     p = p.withColumn("status", _grade_high(F.col("score"), PSI_LIMITS))
-    rc, cc = item_counts(ref), item_counts(cur)
     js = js_divergence(rc, cc).select(F.lit("item_popularity").alias("check"),
                                       F.lit("js_divergence").alias("method"), F.col("js").alias("score"))
     js = js.withColumn("status", _grade_high(F.col("score"), JS_LIMITS))
@@ -196,9 +205,8 @@ def drift_report(ref: DataFrame, cur: DataFrame, vocab: DataFrame, top_n: int =
                                              F.lit("top_n_overlap").alias("method"), F.col("overlap").alias("score"))
     ov = ov.withColumn("status", F.when(F.col("score") < OVERLAP_LIMITS[1], "critical")
                        .when(F.col("score") <= OVERLAP_LIMITS[0], "warning").otherwise("ok"))
-    oov = vocab_coverage(cur, vocab).select(F.lit("oov_ratio").alias("check"),
-                                            F.lit("reference_vocab_coverage").alias("method"),
-                                            F.col("oov_ratio").alias("score"))
+    oov = coverage.select(F.lit("oov_ratio").alias("check"), F.lit("reference_vocab_coverage").alias("method"),
+                          F.col("oov_ratio").alias("score"))
     oov = oov.withColumn("status", _grade_high(F.col("score"), OOV_LIMITS))
     checks = p.unionByName(js).unionByName(ov).unionByName(oov)
     checks = spark.createDataFrame(checks.collect(), checks.schema)  # seven rows

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import drift, sampling
+from clicktrail.operators import drift, drift_summaries, sampling
 from clicktrail.operators.profile import item_counts
 from clicktrail.plans.cleaning import clean_log
 from clicktrail.plans.dataset import dataset
@@ -60,8 +60,12 @@ def vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report(ref: DataFrame, cur: DataFrame, vocab: DataFrame, out_dir: str | None,
            fail_on_critical: bool = False) -> DataFrame:
-    spark = ref.sparkSession
-    rep = drift.drift_report(ref, cur, vocab, 100)
+    return _published(drift.drift_report(ref, cur, vocab, 100), out_dir, fail_on_critical)
+
+
+def _published(rep: DataFrame, out_dir: str | None, fail_on_critical: bool) -> DataFrame:
+    """The report written as a table; a critical one is logged and, if asked for, raised."""
+    spark = rep.sparkSession
     out = out_dir or fresh_dir(spark, "drift_report")
     rep.write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out)
@@ -81,6 +85,28 @@ def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return report(ref, cur, dataset(spark, data_dir).vocab, out_dir, fail_on_critical)
 
 
+def nightly_drift_report(spark: SparkSession, data_dir: str, summary_dir: str | None = None, out_dir: str | None = None,
+                         fail_on_critical: bool = False) -> DataFrame:
+    """The drift report from summaries that every run extends by the days since the run before.
+
+    The first run in a ``summary_dir`` adds the whole history, then the newest day as
+    a batch of its own. Days must be complete when they are added; rows that arrive
+    later can be added as further batches with ``drift_summaries.add_batch``.
+    """
+    base = summary_dir or fresh_dir(spark, "drift-summaries")
+    views, day = clean_log(spark, data_dir).select("session_id", "item_id", "event_ts"), F.to_date("event_ts")
+    newest = views.agg(F.max(day)).first()[0]
+    if newest is None:
+        raise ValueError("no views to report on")
+    covered = drift_summaries.last_event(spark, base)
+    if covered is None:
+        drift_summaries.add_batch(views.where(day < F.lit(newest)), base, f"before {newest}")
+        covered = drift_summaries.last_event(spark, base)
+    new = views if covered is None else views.where(day > F.to_date(F.lit(covered)))
+    drift_summaries.add_batch(new, base, f"until {newest}")
+    return _published(drift_summaries.report(spark, base, dataset(spark, data_dir).vocab), out_dir, fail_on_critical)
+
+
 def overall_status(spark: SparkSession, data_dir: str) -> str:
     rep = drift.drift_report(*windows(spark, data_dir), dataset(spark, data_dir).vocab, 100)
     row = rep.where(F.col("check") == "overall").first()
