@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.sources.delimited import read_delimited
+
 log = logging.getLogger(__name__)
 
 # Schemas of the exported tables, in Spark DDL.
@@ -82,15 +84,13 @@ def read_view_exports(spark: SparkSession, paths: Sequence[str], sep: str = ";")
     """View log exports as delimited text with a header, merged into the view log's columns.
 
     Each path is a file, or a folder of files that share one header. Quoted
-    values may hold separators, quotes (doubled) and line breaks; since such a
-    file can't be cut at line ends, each file is read by one task.
+    values may hold separators, quotes (doubled) and line breaks.
     """
     if not paths:
         raise ValueError("no export files given")
     merged = None
     for path in paths:
-        text = spark.read.csv(path, sep=sep, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
-        views = canonicalize(text, path)
+        views = canonicalize(read_delimited(spark, path, sep), path)
         merged = views if merged is None else merged.unionByName(views)
     return merged
 
