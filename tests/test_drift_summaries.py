@@ -73,3 +73,9 @@ def test_job_equals_report_on_the_log(spark, small_dir):
     ref, cur = monitoring.windows(spark, small_dir)
     expected = drift.drift_report(ref, cur, dataset(spark, small_dir).vocab)
     assert scores(monitoring.nightly_drift_report(spark, small_dir)) == scores(expected)
+
+
+def test_replay_reports_the_masked_items(spark, small_dir):
+    checks = {r["check"]: r for r in monitoring.drift_replay_synthetic_oov(spark, small_dir).collect()}
+    assert 0.3 - 1e-3 <= checks["oov_ratio"]["score"] < 1
+    assert checks["oov_ratio"]["status"] == checks["overall"]["status"] == "critical"
