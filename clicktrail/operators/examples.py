@@ -8,6 +8,8 @@ and the statistics below have closed forms that never expand at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +104,13 @@ def _with_share(counts: DataFrame) -> DataFrame:
 
 
 def session_popularity(encoded: DataFrame, min_input_length: int = 1, idx_col: str = "idx") -> DataFrame:
-    """example_popularity without building the examples.
+    """example_popularity without building the examples."""
+    return _with_share(session_item_counts(encoded, min_input_length, idx_col))
+
+
+def session_item_counts(rows: DataFrame, min_input_length: int = 1, idx_col: str = "idx",
+                        by: Sequence[str] = ()) -> DataFrame:
+    """The counts ``n`` of example_popularity per item and ``by``, columns that are constant in a session.
 
     In a session of length L with minimum prefix m, an item first seen at
     position p is a node of max(0, L - max(m, p)) examples, and every position
@@ -111,12 +119,11 @@ def session_popularity(encoded: DataFrame, min_input_length: int = 1, idx_col: s
     m = min_input_length
     length = F.count(F.lit(1)).over(Window.partitionBy("session_id"))
     first = F.row_number().over(Window.partitionBy("session_id", idx_col).orderBy("pos"))
-    w = encoded.select(F.col(idx_col).alias("idx"), "pos", length.alias("_L"), first.alias("_first"))
+    w = rows.select(F.col(idx_col).alias("idx"), *by, "pos", length.alias("_L"), first.alias("_first"))
     node = F.when(F.col("_first") == 1, F.greatest(F.lit(0), F.col("_L") - F.greatest(F.lit(m), F.col("pos"))))
     weight = F.coalesce(node, F.lit(0)) + F.when(F.col("pos") > m, 1).otherwise(0)
-    counts = (w.select("idx", weight.cast("bigint").alias("_w")).groupBy("idx")
-              .agg(F.sum("_w").alias("n")).where(F.col("n") > 0))
-    return _with_share(counts)
+    return (w.select("idx", *by, weight.cast("bigint").alias("_w")).groupBy("idx", *by)
+            .agg(F.sum("_w").alias("n")).where(F.col("n") > 0))
 
 
 def transition_counts(examples: DataFrame) -> DataFrame:
@@ -136,18 +143,25 @@ def _with_out_total(counts: DataFrame) -> DataFrame:
 
 
 def session_transitions(encoded: DataFrame, min_input_length: int = 1, idx_col: str = "idx") -> DataFrame:
-    """transition_counts without building the examples: the step from position j
-    lies inside max(0, L - max(m, j+1)) example inputs."""
+    """transition_counts without building the examples."""
+    counts = session_pair_counts(encoded, min_input_length, idx_col)
+    return _with_out_total(counts.where((F.col("src") != 0) & (F.col("dst") != 0)))
+
+
+def session_pair_counts(rows: DataFrame, min_input_length: int = 1, idx_col: str = "idx",
+                        by: Sequence[str] = ()) -> DataFrame:
+    """The counts ``n`` of transition_counts per pair and ``by``, columns that are constant in a session.
+
+    The step from position j lies inside max(0, L - max(m, j+1)) example inputs.
+    """
     m = min_input_length
     ws = Window.partitionBy("session_id")
     wo = ws.orderBy("pos")
-    p = encoded.select(F.col(idx_col).alias("src"), F.lead(idx_col).over(wo).alias("dst"), "pos",
-                       F.count(F.lit(1)).over(ws).alias("_L"))
+    p = rows.select(F.col(idx_col).alias("src"), F.lead(idx_col).over(wo).alias("dst"), *by, "pos",
+                    F.count(F.lit(1)).over(ws).alias("_L"))
     weight = F.greatest(F.lit(0), F.col("_L") - F.greatest(F.lit(m), F.col("pos") + 1))
-    counts = (p.where(F.col("dst").isNotNull() & (F.col("src") != 0) & (F.col("dst") != 0))
-              .select("src", "dst", weight.cast("bigint").alias("_w"))
-              .groupBy("src", "dst").agg(F.sum("_w").alias("n")).where(F.col("n") > 0))
-    return _with_out_total(counts)
+    return (p.where(F.col("dst").isNotNull()).select("src", "dst", *by, weight.cast("bigint").alias("_w"))
+            .groupBy("src", "dst", *by).agg(F.sum("_w").alias("n")).where(F.col("n") > 0))
 
 
 def split_stats(rows: DataFrame, vocab: DataFrame, min_input_length: int = 1) -> DataFrame:
