@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import (chat_format, decontamination, fingerprints, html_text, language_id, language_model, mixing,
+from clicktrail.llm import (chat_format, decontamination, html_text, language_id, language_model, mixing,
                             near_duplicates, token_counts, toxicity, vector_duplicates)
 
 
@@ -61,11 +61,6 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_format.format_conversations(_table(spark, data_dir, "conversations"))
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they hold when half of a text is replaced."""
-    return fingerprints.edit_report(_table(spark, data_dir, "documents"))
-
-
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     model = html_text.train(html_text.labelled_layouts())
