@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +66,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: The folder for tables that the running step stores only for itself.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint folder for written tables."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/clicktrail/{name}-{uuid.uuid4().hex[:12]}"
+    base = _step_folder.get() or f"{checkpoint_dir(spark).rstrip('/')}/clicktrail"
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def own_tables(spark: SparkSession, name: str) -> Iterator[str]:
+    """Remove the tables that a step stores for itself once the step ends, also if it fails.
+
+    All folders of :func:`fresh_dir` made inside the block lie in the new folder
+    that it gives, and go with it. What the step leaves behind must be written
+    elsewhere inside the block: a DataFrame may still read the removed tables.
+    """
+    folder = fresh_dir(spark, name)
+    outer = _step_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _step_folder.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
