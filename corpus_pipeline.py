@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.llm import decontamination, language_id, mixing, near_duplicates, toxicity
-from clicktrail.session import fresh_dir
+from clicktrail.session import fresh_dir, own_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,11 +51,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder.
 
     Each stage's result is written below the session's checkpoint folder, so a
-    lost executor never sets the job back by more than one stage.
+    lost executor never sets the job back by more than one stage. Only the last
+    result stays; the others, and what the stages store for themselves, are
+    removed.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        path = fresh_dir(spark, name)
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    result = fresh_dir(spark, "prepared-corpus")
+    with own_tables(spark, "corpus-stages") as folder:
+        for name, stage in STAGES:
+            path = result if name == STAGES[-1][0] else f"{folder}/{name}"
+            with own_tables(spark, f"{name}-tables"):
+                stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
