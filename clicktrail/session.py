@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,13 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-#: The folder for tables that the running step stores only for itself.
-_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+#: Names the folder for tables that the running step stores only for itself; Spark keeps it for each thread.
+STEP_FOLDER = "clicktrail.step.folder"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint folder for written tables."""
-    base = _step_folder.get() or f"{checkpoint_dir(spark).rstrip('/')}/clicktrail"
+    base = spark.sparkContext.getLocalProperty(STEP_FOLDER) or f"{checkpoint_dir(spark).rstrip('/')}/clicktrail"
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -85,11 +84,12 @@ def own_tables(spark: SparkSession, name: str) -> Iterator[str]:
     elsewhere inside the block: a DataFrame may still read the removed tables.
     """
     folder = fresh_dir(spark, name)
-    outer = _step_folder.set(folder)
+    outer = spark.sparkContext.getLocalProperty(STEP_FOLDER)
+    spark.sparkContext.setLocalProperty(STEP_FOLDER, folder)
     try:
         yield folder
     finally:
-        _step_folder.reset(outer)
+        spark.sparkContext.setLocalProperty(STEP_FOLDER, outer)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
