@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.models import graph_model as gm
 from clicktrail.models import jobs
@@ -67,6 +68,25 @@ def test_block_sizes_do_not_change_the_best_items(query_block, item_block):
         assert at.tolist() == want and np.allclose(scores, vectors[want] @ q)
 
 
+def test_close_scores_are_told_apart_in_double_precision():
+    rng = np.random.default_rng(5)
+    # Items differ by less than single precision can show; some are equal, and some scores are no number.
+    vectors = 1 + rng.integers(0, 40, (300, 1)) * 1e-12 * np.ones(3)
+    vectors[::50] = np.nan
+    queries = rng.uniform(1, 2, (5, 3))
+    for q, (at, scores) in zip(queries, best_items(queries, np.full(5, 20), vectors, np.zeros(300), 1.0, 2, 30)):
+        exact = np.nan_to_num((q * vectors).sum(1), nan=-np.inf)
+        assert at.tolist() == sorted(range(300), key=lambda i: (-vectors[i, 0] if i % 50 else np.inf, i))[:20]
+        assert np.allclose(scores, exact[at], rtol=1e-15)
+
+
+def test_many_items_do_not_pass_the_driver(spark):
+    # 270,000 vectors of 32 numbers take 69 MB.
+    items = spark.range(270_000).select(F.col("id").alias("item_id"), F.array_repeat(F.lit(0.5), 32).alias("vector"))
+    assert item_matrix(items).shared is None
+    assert item_matrix(items.limit(1000)).shared is not None
+
+
 def test_embeddings_do_not_depend_on_batch_size(spark):
     rows = [(s, n, list(range(1, n + 1)), list(range(n)), [list(range(n - 1)), list(range(1, n))], n + 1)
             for s in range(1, 30) for n in range(1, 5)]
