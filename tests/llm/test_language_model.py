@@ -70,14 +70,14 @@ def test_gradients_equal_finite_differences(model):
 
 
 def test_training_windows_grow_with_the_text():
-    for places, times in ((1, 1), (10, 1), (WINDOW, 1), (WINDOW + 1, 2), (1000, 2), (1025, 3), (51200, 100)):
+    for places, times in ((1, 1), (10, 1), (WINDOW, 1), (WINDOW + 1, 2), (1000, 32), (1025, 33), (51200, 1600)):
         symbols = np.arange(places + 1, dtype=np.uint16) % SYMBOLS
-        windows = training_windows(symbols, 512, seed=3)
+        windows = training_windows(symbols)
         assert windows.shape == (times, WINDOW + 1) and windows.dtype == np.uint16
-        if times == 1:
-            assert windows[0, :places + 1].tolist() == symbols.tolist() and (windows[0, places + 1:] == SYMBOLS).all()
-        else:
-            assert ((windows[:, 1:].astype(int) - windows[:, :-1]) % SYMBOLS == 1).all()
+        # Every subword is to be predicted once, after the one before it; only the end is padded.
+        assert windows[:, 1:].ravel()[:places].tolist() == symbols[1:].tolist()
+        assert windows[:, :-1].ravel()[:places].tolist() == symbols[:-1].tolist()
+        assert (windows[:, 1:].ravel()[places:] == SYMBOLS).all()
 
 
 def test_padding_is_not_learned(model):
