@@ -29,7 +29,7 @@ def windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
     The clean rows are stored first, since every drift measure reads both windows.
     """
-    return drift.split_windows(stored(clean_log(spark, data_dir), "clean"), 7)
+    return drift.split_windows(stored(clean_log(spark, data_dir, by_session=True), "clean"), 7)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graphs.session_nodes(clean_log(spark, data_dir))
+    return graphs.session_nodes(clean_log(spark, data_dir, by_session=True))
 
 
 def session_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graphs.session_edges(clean_log(spark, data_dir))
+    return graphs.session_edges(clean_log(spark, data_dir, by_session=True))

@@ -61,3 +61,13 @@ def test_rows_at_ranks_equal_sorting_all_rows(spark):
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     found = rows_at_ranks(spark.createDataFrame(rows, "day int, id int"), ["day", "id"], [0, 57, 120, 199, 200, None])
     assert found == {i: dict(zip(("day", "id"), ordered[i], strict=True)) for i in (0, 57, 120, 199)}
+
+
+def test_tasks_follow_the_rows_of_the_log(spark, raw, monkeypatch):
+    assert prepare.session_tasks(raw) is None
+    monkeypatch.setattr(prepare, "TASK_ROWS", 100)
+    tasks = prepare.session_tasks(raw)
+    assert tasks == 31
+    dealt = prepare.clean_interactions(raw, tasks=tasks)
+    assert dealt.rdd.getNumPartitions() == 31
+    assert as_rows(dealt) == as_rows(prepare.clean_interactions(raw))
