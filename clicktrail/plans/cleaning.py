@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.operators import prepare
 from clicktrail.operators.quality import validate_interactions
 from clicktrail.plans.dataset import RECIPES
-from clicktrail.session import fresh_dir
+from clicktrail.session import fresh_dir, stored
 from clicktrail.sources.tables import ingest_views, read_log, read_view_exports, table_path
 
 log = logging.getLogger(__name__)
@@ -75,12 +75,12 @@ def filter_rare_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     The item and row counts before and after go to ``<out>/report``, the
     removed items with their row counts to ``<out>/removed_items``.
     """
-    c = clean_log(spark, data_dir)
+    counts = stored(prepare.item_frequencies(clean_log(spark, data_dir)), "item-views")
     out = out_dir or fresh_dir(spark, "rare-items")
-    prepare.rare_item_report(c, 5).write.mode("overwrite").parquet(f"{out}/report")
-    prepare.removed_items(c, 5).write.mode("overwrite").parquet(f"{out}/removed_items")
+    prepare.rare_item_report(counts, 5).write.mode("overwrite").parquet(f"{out}/report")
+    prepare.removed_items(counts, 5).write.mode("overwrite").parquet(f"{out}/removed_items")
     rows = clean_log(spark, data_dir, by_session=True).select("session_id", "pos", "item_id", "event_ts", "timeframe")
-    return prepare.filter_rare_items(rows, 5)
+    return prepare.filter_rare_items(rows, 5, counts)
 
 
 def truncate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.ranking import rows_at_ranks, with_group_rank
 from clicktrail.operators import prepare
+from clicktrail.session import stored
 
 STEPS = {
     "clean": lambda clean, long: clean,
@@ -71,3 +72,10 @@ def test_tasks_follow_the_rows_of_the_log(spark, raw, monkeypatch):
     dealt = prepare.clean_interactions(raw, tasks=tasks)
     assert dealt.rdd.getNumPartitions() == 31
     assert as_rows(dealt) == as_rows(prepare.clean_interactions(raw))
+
+
+def test_counted_items_filter_rows_in_place(raw):
+    clean = prepare.clean_interactions(raw)
+    kept = prepare.filter_rare_items(clean, 70, stored(prepare.item_frequencies(clean), "item-views"))
+    assert as_rows(kept) == as_rows(prepare.filter_rare_items(clean, 70))
+    assert "hashpartitioning(item_id" not in kept._jdf.queryExecution().executedPlan().toString()
