@@ -80,6 +80,12 @@ def test_training_windows_grow_with_the_text():
         assert (windows[:, 1:].ravel()[places:] == SYMBOLS).all()
 
 
+def test_texts_cut_together_have_the_windows_of_each():
+    texts = [np.arange(n, dtype=np.uint16) for n in (2, WINDOW + 1, 3, WINDOW + 2, 1000)]
+    together = training_windows(np.concatenate(texts), np.array([len(t) for t in texts]))
+    assert together.tolist() == np.concatenate([training_windows(t) for t in texts]).tolist()
+
+
 def test_padding_is_not_learned(model):
     given, wanted = np.random.default_rng(4).integers(0, 50, (2, 3, WINDOW))
     counted = np.broadcast_to(np.arange(WINDOW) < 9, given.shape)
