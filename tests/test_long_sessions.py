@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrail.functions.parse import event_time_from_text
 from clicktrail.functions.ranking import rows_at_ranks, with_group_rank
 from clicktrail.operators import prepare
 from clicktrail.session import stored
@@ -79,3 +80,19 @@ def test_counted_items_filter_rows_in_place(raw):
     kept = prepare.filter_rare_items(clean, 70, stored(prepare.item_frequencies(clean), "item-views"))
     assert as_rows(kept) == as_rows(prepare.filter_rare_items(clean, 70))
     assert "hashpartitioning(item_id" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_order_each_session_one_way(raw, capsys):
+    """Rows stay in order from one filter to the next, so no step sorts them backwards."""
+    prepare.preprocess(prepare.clean_interactions(raw)).explain()
+    plan = capsys.readouterr().out
+    assert "ASC" in plan and "DESC" not in plan
+
+
+def test_event_times_are_cast_and_keep_to_their_forms(spark, capsys):
+    texts = {"2024-02-29": "2024-02-29 00:00:00", "2026-01-01 23:59:59": "2026-01-01 23:59:59", "2026-02-29": None, "2026-01-01 24:00:00": None,
+             " 2026-01-01": None, "2026-01-01\n": None, "2026-1-1": None, "2026-01-01T10:00:00": None, "2026-01-01 10:00": None, "": None}
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select("t", event_time_from_text(F.col("t")).cast("string").alias("time"))
+    assert {r["t"]: r["time"] for r in times.collect()} == texts
+    times.explain()
+    assert "gettimestamp" not in capsys.readouterr().out  # parsing by a format takes several times as long
