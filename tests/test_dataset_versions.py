@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clicktrail.operators import prepare
 from clicktrail.plans import cleaning, dataset_jobs, online
-from clicktrail.plans.dataset import RECIPES, VERSIONS
+from clicktrail.plans.dataset import RECIPES, VERSIONS, SessionDataset, build_dataset
 
 WEEK = dt.timedelta(days=7)
 
@@ -65,3 +66,16 @@ def test_build_over_online_views_equals_a_plain_build(spark, small_dir, exported
            for r in dataset_jobs.dataset_with_online_views(spark, small_dir, str(tmp_path)).collect()}
     assert got == build(sessions, 2, 5, 1)
     assert {s for s, _, _ in got} == {"train", "validation", "test"}
+
+
+def test_a_build_groups_sessions_once(spark, tmp_path):
+    """Checking and writing the examples share the grouped sessions, which are given up afterwards."""
+    views = [(s, None, str(i), i, f"2026-01-{1 + s:02d}") for s in range(25) for i in range(4)]
+    raw = spark.createDataFrame(views, "session_id bigint, user_id bigint, item_id string, timeframe bigint, eventdate string")
+    ds = SessionDataset(prepare.clean_interactions(raw))
+    kept = []
+    ds.sequences.persist, persist = lambda level: kept.append(persist(level)) or kept[0], ds.sequences.persist
+    examples = build_dataset(ds, str(tmp_path))
+    assert len(kept) == 1 and not ds.sequences.is_cached
+    assert "timeframe" not in ds.preprocessed.columns
+    assert examples.count() == ds.examples.count() == 3 * 24  # the session that ends at the cut is dropped
