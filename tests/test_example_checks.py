@@ -1,11 +1,13 @@
-"""The flat layout of examples builds each context once and skips broken aliases."""
+"""Example checks and the flat layout look at each example's lists once, with the right verdict on broken ones."""
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from clicktrail.operators.examples import normalize_examples
+from clicktrail.operators.quality import validate_examples
 
 GRAPH = "x array<bigint>, alias_inputs array<bigint>"
 
@@ -27,3 +29,20 @@ def test_contexts_skip_aliases_outside_the_nodes(spark):
     rows = [([5, 6], [0, 1, 2]), ([5, 6], [-1, None, 1]), ([5], [1]), ([5], [None]), ([5], []), (None, [0]), ([5], None)]
     flat = normalize_examples(spark.createDataFrame(rows, GRAPH).withColumn("pos_items", F.lit(1)))
     assert sorted(r["context_items"] for r in flat.collect()) == [[5, 6], [6]]
+
+
+def test_alias_rule_counts_examples_with_any_bad_alias(spark):
+    bad = [([5, 6], [0, 2]), ([5, 6], [-1, 1]), ([5, 6], [0, None]), ([5], [None]), (None, [0]), ([5], None)]
+    good = [([5, 6], [0, 1, 0]), ([5], []), (None, [])]
+    examples = spark.createDataFrame(bad + good, GRAPH).select(
+        "*", F.array(F.array(), F.array()).alias("edge_index"), F.size("alias_inputs").alias("item_seq_len"),
+        F.lit(1).alias("pos_items"))
+    report = {r["rule"]: r["violations"] for r in validate_examples(examples, spark.range(1)).collect()}
+    assert report["alias_range"] == len(bad)
+
+
+def test_alias_rule_does_not_measure_the_nodes_for_every_alias(spark):
+    examples = spark.createDataFrame([([5, 6], [0, 1])], GRAPH).select(
+        "*", F.array(F.array(), F.array()).alias("edge_index"), F.lit(2).alias("item_seq_len"), F.lit(1).alias("pos_items"))
+    plan = "\n".join(_plan(validate_examples(examples, spark.range(1))))
+    assert "exists(" in plan and not re.search(r"lambda \S+ >= cast\(size\(", plan)
