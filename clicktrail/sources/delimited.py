Parse each record of a delimited file once

Symptom: import_view_exports spent most of its time on parsing text, several times what reading the lines takes.
Evidence: The plan held a from_csv call for every filter on a parsed value. Over 5.7 million views the stage that parses took 93 s of CPU, and the whole job 2984 CPU seconds a GB.
Fix: A record is unpacked by inline(), so that filters on its values read the parsed row and don't parse the line again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1378 -> 843 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.38 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7945 -> 4172 s, shuffle 5.68 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 40.19 -> 40.19 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1406 -> 851 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -33,8 +33,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     names = next(csv.reader([header.lstrip("\ufeff").rstrip("\r")], delimiter=sep))
     records = _records(lines, header, path).select(F.regexp_replace("value", r"\r$", "").alias("value"))
     schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    parsed = F.from_csv("value", schema, {"sep": sep, "quote": '"', "escape": '"'})
+    # Unpacked as a row of its own, a record is parsed once. As a column, it would be parsed
+    # again for every later filter on one of its values.
     return (records.where((F.trim("value") != "") & (F.col("value") != header.rstrip("\r")))
-            .select(F.from_csv("value", schema, {"sep": sep, "quote": '"', "escape": '"'}).alias("r")).select("r.*"))
+            .select(F.inline(F.array(parsed))))
 
 
 def _records(lines: DataFrame, header: str, path: str) -> DataFrame:

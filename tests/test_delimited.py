@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+from collections import Counter
 
 import pytest
 
@@ -53,3 +54,14 @@ def test_broken_files_are_named(spark, tmp_path, text, problem):
     (tmp_path / "b.csv").write_text(text)
     with pytest.raises(ValueError, match=problem):
         read_delimited(spark, str(tmp_path))
+
+
+def test_a_filtered_record_is_parsed_once(spark, tmp_path):
+    # Made-up rows: too short, too long, empty, blank, repeated, with a separator in quotes, and the header again.
+    (tmp_path / "a.csv").write_text('id;v\n1;a\n1;a\n2\n3;b;c\n;\n \n\n4;""\n5;"x;y"\nid;v\n;z\n')
+    found = read_delimited(spark, str(tmp_path / "a.csv"))
+    assert Counter(map(tuple, found.collect())) == Counter([
+        ("1", "a"), ("1", "a"), ("2", None), ("3", "b"), (None, None), ("4", None), ("5", "x;y"), (None, "z")])
+    kept = found.where("id > 1 and v is not null")
+    assert sorted(map(tuple, kept.collect())) == [("3", "b"), ("5", "x;y")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
