@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from clicktrail.operators import prepare
+from clicktrail.operators.examples import split_stats
 from clicktrail.plans import cleaning, dataset_jobs, online
 from clicktrail.plans.dataset import RECIPES, VERSIONS, SessionDataset, build_dataset
 
@@ -79,3 +80,21 @@ def test_a_build_groups_sessions_once(spark, tmp_path):
     assert len(kept) == 1 and not ds.sequences.is_cached
     assert "timeframe" not in ds.preprocessed.columns
     assert examples.count() == ds.examples.count() == 3 * 24  # the session that ends at the cut is dropped
+
+
+def test_a_build_reads_cuts_and_statistics_from_what_it_has(spark, tmp_path):
+    """The latest time is looked up once, and the statistics need the grouped sessions only."""
+    # Made-up views: rows without keys, repeated rows, and an item that only the last sessions know.
+    views = [(s, None, str(i % 3), i, f"2026-01-{1 + s:02d}") for s in range(25) for i in range(4)]
+    views += [(None, 1, "1", 0, "2026-01-03"), (3, 1, None, 0, "2026-01-03"), (24, None, "99", 7, "2026-01-25")] + views[:9]
+    raw = spark.createDataFrame(views, "session_id bigint, user_id bigint, item_id string, timeframe bigint, eventdate string")
+    for i, log in enumerate((raw, raw.where("session_id < 5"), raw.limit(0))):
+        ds = SessionDataset(prepare.clean_interactions(log))
+        build_dataset(ds, f"{tmp_path}/{i}")
+        written = spark.read.parquet(f"{tmp_path}/{i}/split_stats/data_version=default")
+        assert sorted(written.collect()) == sorted(split_stats(ds.encoded, ds.vocab).collect())
+        assert "max(event_ts" not in ds.split_rows._jdf.queryExecution().optimizedPlan().toString()
+    ds = SessionDataset(prepare.clean_interactions(raw))
+    ds.sequences.persist()
+    assert not any("encoded" in path for path in ds.stats.inputFiles())
+    ds.sequences.unpersist()

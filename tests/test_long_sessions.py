@@ -75,6 +75,15 @@ def test_tasks_follow_the_rows_of_the_log(spark, raw, monkeypatch):
     assert as_rows(dealt) == as_rows(prepare.clean_interactions(raw))
 
 
+def test_a_counted_log_is_not_counted_again(raw, monkeypatch):
+    size, found = raw.count(), prepare.long_sessions(raw, 100).collect()
+    monkeypatch.setattr(prepare, "TASK_ROWS", 100)
+    tasks = prepare.session_tasks(raw)
+    monkeypatch.setattr(raw, "count", None)
+    assert prepare.long_sessions(raw, 100, size).collect() == found
+    assert prepare.session_tasks(raw, size) == tasks
+
+
 def test_counted_items_filter_rows_in_place(raw):
     clean = prepare.clean_interactions(raw)
     kept = prepare.filter_rare_items(clean, 70, stored(prepare.item_frequencies(clean), "item-views"))
